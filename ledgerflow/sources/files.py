@@ -18,6 +18,8 @@ EXACT_CSV_WRITE = {
 }
 EXACT_CSV_READ = {
     "header": "true",
+    # Only an unquoted empty field is NULL; a quoted "" stays an empty string.
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
