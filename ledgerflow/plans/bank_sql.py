@@ -197,3 +197,7 @@ UNION ALL SELECT 'hr_data', true, count(*) FROM hr_data
 UNION ALL SELECT 'prose_lines', true, count(*) FROM prose_lines
 UNION ALL SELECT 'array_text', true, count(*) FROM array_text
 UNION ALL SELECT 'missing_table', false, NULL"""
+
+ACCOUNT_LANDING_SQL = f"""
+SELECT guid, account, file_name, {_instant('ts_created')} AS ts_created FROM account
+WHERE {_LANDED_ACCOUNT}"""
