@@ -27,20 +27,28 @@ def _ranged(df: DataFrame, order_col: str, blocks: int) -> DataFrame:
 
 
 def exclusive_sum(df: DataFrame, order_col: str, value_col: str, out: str,
-                  blocks: int) -> DataFrame:
-    """Add ``out``: the sum of ``value_col`` over all rows before this one in ``order_col`` order."""
-    d = _ranged(df, order_col, blocks)
+                  blocks: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value_col`` over all rows before this one in ``order_col`` order.
+
+    Rows need a ``_block`` column rising with ``order_col``; when ``blocks``
+    is given, they are range-partitioned into that many blocks first.
+    """
+    d = df if blocks is None else _ranged(df, order_col, blocks)
     before = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in_block", F.coalesce(F.sum(value_col).over(before), F.lit(0)))
     totals = d.groupBy("_block").agg(F.sum(value_col).alias("_total"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    keep = [c for c in df.columns if c != "_block"]
     return (d.join(F.broadcast(offsets), "_block")
-            .select(*df.columns, (F.col("_offset") + F.col("_in_block")).alias(out)))
+            .select(*keep, (F.col("_offset") + F.col("_in_block")).alias(out)))
 
 
 def next_marked(df: DataFrame, order_col: str, mark_col: str, out: str, blocks: int) -> DataFrame:
-    """Add ``out``: the smallest ``order_col`` after this row among rows where ``mark_col`` holds."""
+    """Add ``out``: the smallest ``order_col`` after this row among rows where ``mark_col`` holds.
+
+    The rows keep the ``_block`` of their range partition.
+    """
     d = _ranged(df, order_col, blocks)
     marked = F.when(F.col(mark_col), F.col(order_col))
     after = Window.partitionBy("_block").orderBy(order_col).rowsBetween(1, Window.unboundedFollowing)
@@ -49,56 +57,88 @@ def next_marked(df: DataFrame, order_col: str, mark_col: str, out: str, blocks:
     later = Window.orderBy("_block").rowsBetween(1, Window.unboundedFollowing)
     nexts = firsts.select("_block", F.min("_first").over(later).alias("_later"))
     return (d.join(F.broadcast(nexts), "_block")
-            .select(*df.columns, F.coalesce("_in_block", "_later").alias(out)))
+            .select(*df.columns, "_block", F.coalesce("_in_block", "_later").alias(out)))
 
 
-def _chunk_fields(chunks: DataFrame, order_col: str, text_col: str, sep: str,
-                  blocks: int) -> DataFrame:
-    """Per chunk ``n``, the array of non-empty, stripped fields that end in that chunk.
+def _strip(c):
+    return F.regexp_replace(c, _EDGE_BLANKS, "")
 
-    A field ends at a separator; the field after the last separator gets the
-    largest order key.  A field that starts in an earlier chunk is stitched
-    from its pieces: the tail of the chunk where it starts, whole chunks
-    without a separator, and the head of the chunk where it ends.
-    """
+
+def _chunk_parts(chunks: DataFrame, order_col: str, text_col: str, sep: str) -> DataFrame:
     parts = F.split(F.col(text_col), re.escape(sep), -1)
-    c = (chunks.select(F.col(order_col).alias("n"), parts.alias("parts"))
-         .withColumn("m", F.size("parts") - 1)
-         .withColumn("has_sep", F.col("m") > 0))
-    c = next_marked(c, "n", "has_sep", "next", blocks)
-    heads = c.where("has_sep").select(F.col("n").alias("key"), F.col("n").alias("ord"),
-                                      F.col("parts")[0].alias("piece"))
-    tails = c.select(F.coalesce("next", F.lit(_LAST)).alias("key"), F.col("n").alias("ord"),
-                     F.element_at("parts", -1).alias("piece"))
-    pieces = heads.unionByName(tails)
-    stitched = (pieces.groupBy("key")
+    return chunks.select(F.col(order_col).alias("n"), parts.alias("parts"))
+
+
+def _interior(parts):
+    """Stripped, non-empty fields lying wholly inside one chunk (between two of its separators)."""
+    inner = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
+    return F.filter(F.transform(inner, _strip), lambda f: f != "")
+
+
+def _border_fields(chunks: DataFrame, order_col: str, text_col: str, sep: str,
+                   blocks: int) -> DataFrame:
+    """Fields that cross or touch chunk borders, keyed by the chunk where they end.
+
+    Only small per-chunk facts move here: whether a chunk has a separator,
+    and its first and last pieces.  A field is the last piece of the chunk
+    where it starts, whole chunks without a separator, and the first piece of
+    the chunk where it ends.  Returns ``n`` (ending chunk, or the largest key
+    for the field after the last separator), ``_block``, the stripped
+    ``field`` and ``inner`` (how many fields lie wholly inside chunk ``n``).
+    """
+    parts = _chunk_parts(chunks, order_col, text_col, sep)
+    facts = parts.select("n", (F.size("parts") > 1).alias("has_sep"),
+                         F.col("parts")[0].alias("head"), F.element_at("parts", -1).alias("tail"),
+                         F.size(_interior(F.col("parts"))).alias("inner"))
+    facts = next_marked(facts, "n", "has_sep", "next", blocks)
+    heads = facts.where("has_sep").select(F.col("n").alias("key"), F.col("n").alias("ord"),
+                                          F.col("head").alias("piece"))
+    tails = facts.select(F.coalesce("next", F.lit(_LAST)).alias("key"), F.col("n").alias("ord"),
+                         F.col("tail").alias("piece"))
+    stitched = (heads.unionByName(tails).groupBy("key")
                 .agg(F.array_sort(F.collect_list(F.struct("ord", "piece"))).alias("ps"))
-                .select("key", F.array_join(F.transform("ps", lambda p: p["piece"]), "").alias("field")))
-    interior = c.where("has_sep").select("n", F.slice("parts", 2, F.col("m") - 1).alias("inner"))
-    ending = (interior.join(stitched, interior["n"] == stitched["key"], "inner")
-              .select("n", F.concat(F.array("field"), "inner").alias("fields")))
-    last = stitched.where(F.col("key") == _LAST).select(F.col("key").alias("n"),
-                                                        F.array("field").alias("fields"))
-    fields = ending.unionByName(last)
-    kept = F.filter(F.transform("fields", lambda f: F.regexp_replace(f, _EDGE_BLANKS, "")),
-                    lambda f: f != "")
-    return fields.select("n", kept.alias("fields"))
+                .select(F.col("key").alias("n"),
+                        _strip(F.array_join(F.transform("ps", lambda p: p["piece"]), "")).alias("field")))
+    ending = facts.where("has_sep").select("n", "_block", "inner")
+    last = stitched.where(F.col("n") == _LAST).select(
+        "n", F.lit(blocks).alias("_block"), F.lit(0).alias("inner"), "field")
+    return ending.join(stitched, "n", "inner").select("n", "_block", "inner", "field").unionByName(last)
 
 
 def delimited_values(chunks: DataFrame, order_col: str = "chunk_no", text_col: str = "chunk",
                      sep: str = ";", blocks: int = 8) -> DataFrame:
-    """Every value of the array as a ``value`` column, without positions."""
-    fields = _chunk_fields(chunks, order_col, text_col, sep, blocks)
-    return fields.select(F.explode("fields").alias("f")).select(F.col("f").cast("bigint").alias("value"))
+    """Every value of the array as a ``value`` column, without positions.
+
+    Fields inside a chunk are taken where the chunk is read; only border
+    fields are stitched.
+    """
+    inner = (_chunk_parts(chunks, order_col, text_col, sep)
+             .select(F.explode(_interior(F.col("parts"))).alias("f")))
+    border = _border_fields(chunks, order_col, text_col, sep, blocks).where(F.col("field") != "")
+    return (inner.unionByName(border.select(F.col("field").alias("f")))
+            .select(F.col("f").cast("bigint").alias("value")))
 
 
 def numbered_values(chunks: DataFrame, order_col: str = "chunk_no", text_col: str = "chunk",
                     sep: str = ";", blocks: int = 8) -> DataFrame:
-    """Every value with ``pos``, its 1-based position in text order."""
-    fields = _chunk_fields(chunks, order_col, text_col, sep, blocks)
-    counted = exclusive_sum(fields.withColumn("k", F.size("fields").cast("long")), "n", "k", "offset",
-                            blocks)
-    return (counted.select("offset", F.posexplode("fields").alias("i", "f"))
+    """Every value with ``pos``, its 1-based position in text order.
+
+    Positions come from an exclusive prefix sum of per-chunk field counts,
+    computed on one small row per chunk; the chunk text itself is shuffled
+    once, to meet its offset.
+    """
+    border = _border_fields(chunks, order_col, text_col, sep, blocks)
+    has_border = (F.col("field") != "").cast("long")
+    counted = exclusive_sum(border.withColumn("k", F.col("inner").cast("long") + has_border),
+                            "n", "k", "offset")
+    offsets = counted.select("n", "offset", "field")
+    payload = _chunk_parts(chunks, order_col, text_col, sep).where(F.size("parts") > 1)
+    fields = F.concat(F.filter(F.array("field"), lambda f: f != ""), _interior(F.col("parts")))
+    inside = (payload.join(offsets, "n", "inner")
+              .select("offset", F.posexplode(fields).alias("i", "f")))
+    tail = offsets.where((F.col("n") == _LAST) & (F.col("field") != "")).select(
+        "offset", F.lit(0).alias("i"), F.col("field").alias("f"))
+    return (inside.unionByName(tail)
             .select((F.col("offset") + F.col("i") + 1).cast("bigint").alias("pos"),
                     F.col("f").cast("bigint").alias("value")))
 

@@ -31,9 +31,8 @@ def sequence_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kth_from_end(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The value at position ``n - k + 1``; no row when ``k`` is outside ``1..n``."""
-    chunks = _chunks(spark, base_dir)
-    n = delimited_values(chunks, blocks=_blocks(spark)).select(F.count(F.lit(1))).scalar()
-    numbered = numbered_values(chunks, blocks=_blocks(spark))
+    numbered = numbered_values(_chunks(spark, base_dir), blocks=_blocks(spark))
+    n = numbered.select(F.max("pos")).scalar()
     return numbered.where(F.col("pos") == n - F.lit(k) + 1)
 
 
