@@ -27,6 +27,8 @@ CITY_MIN_PEOPLE = 3
 TOP_CITIES = 5
 # The two landed people files, stacked by the union report.
 PEOPLE_FILES = ["people_a.csv", "people_b.csv"]
+# Lists up to this length are an IN predicate at the scan; longer ones are joined.
+INLINE_LIST_LIMIT = 1000
 # Lists longer than this are joined by shuffle rather than broadcast.
 BROADCAST_LIST_LIMIT = 100_000
 
@@ -75,16 +77,19 @@ def city_members_filter(spark: SparkSession, base_dir: str,
                         cities: list[str | None] | None = None) -> DataFrame:
     """People living in one of the listed cities (exact text; NULL never matches).
 
-    The list becomes a one-column table joined as a left semi join, so a
-    long list costs no more than a short one; it is broadcast when its
-    length, known up front, is within the limit.
+    A short list becomes an ``IN`` predicate that reaches the Parquet scan; a
+    long one becomes a one-column table joined as a left semi join, broadcast
+    when its length, known up front, is within the limit.
     """
     wanted = sorted({c for c in (cities if cities is not None else DEFAULT_CITIES) if c is not None})
+    people = _people(spark, base_dir)
+    if len(wanted) <= INLINE_LIST_LIMIT:
+        return people.where(F.col("city").isin(wanted))
     schema = StructType([StructField("city", StringType(), False)])
     table = spark.createDataFrame([(c,) for c in wanted], schema)
     if len(wanted) <= BROADCAST_LIST_LIMIT:
         table = F.broadcast(table)
-    return _people(spark, base_dir).join(table, "city", "left_semi").select(*PEOPLE_COLUMNS)
+    return people.join(table, "city", "left_semi").select(*PEOPLE_COLUMNS)
 
 
 def city_counts_having(spark: SparkSession, base_dir: str, n: int = CITY_MIN_PEOPLE) -> DataFrame:

@@ -33,9 +33,14 @@ def test_history_read_prunes_partitions(spark, sf001, scratch):
     assert "(hour#" in p and "= 6)" in p
 
 
-def test_city_list_is_a_broadcast_semi_join(spark, sf001):
-    p = plan(people.city_members_filter(spark, sf001))
+def test_city_list_reaches_the_scan_or_joins(spark, sf001):
+    assert "PushedFilters: [In(city" in plan(people.city_members_filter(spark, sf001))
+    many = [f"city{i}" for i in range(2000)] + ["Новоозёрск"]
+    long_list = people.city_members_filter(spark, sf001, many)
+    p = plan(long_list)
     assert "BroadcastHashJoin" in p and "LeftSemi" in p
+    short = people.city_members_filter(spark, sf001, ["Новоозёрск", None, "Новоозёрск"])
+    assert sorted(map(tuple, long_list.collect()), key=repr) == sorted(map(tuple, short.collect()), key=repr)
 
 
 def test_rank_joins_back_a_broadcast_of_distinct_scores(spark, sf001):
