@@ -25,14 +25,20 @@ def token_counts(lines: DataFrame, text_col: str,
     """One row per counter: how many tokens of all lines it keeps.
 
     Each counter names whether tokens are dot-split and a predicate on a
-    token (``None`` keeps all).  Tokens are counted per line with array
-    functions, without exploding them into rows, then summed.
+    token (``None`` keeps all).  Each tokenizer runs once per line; its
+    tokens stream through one generated-code aggregate that evaluates every
+    counter's predicate (partial counts per task, then one small merge).
     """
-    raw, dotted = tokens(text_col), tokens(dot_split(text_col))
-    sums = []
-    for name, (split_dots, keep) in counters.items():
-        arr = dotted if split_dots else raw
-        kept = arr if keep is None else F.filter(arr, keep)
-        sums.append(F.coalesce(F.sum(F.size(kept)), F.lit(0)).cast("bigint").alias(name))
-    totals = lines.agg(*sums)
-    return totals.unpivot([], list(counters), "query", "tokens")
+    out = None
+    for split_dots in (False, True):
+        mine = {name: keep for name, (dots, keep) in counters.items() if dots == split_dots}
+        if not mine:
+            continue
+        text = dot_split(text_col) if split_dots else F.col(text_col)
+        toks = lines.select(F.explode(tokens(text)).alias("_t"))
+        t = F.col("_t")
+        sums = toks.agg(*[(F.count(F.lit(1)) if keep is None else F.count_if(keep(t))).alias(name)
+                          for name, keep in mine.items()])
+        part = sums.unpivot([], list(mine), "query", "tokens")
+        out = part if out is None else out.unionByName(part)
+    return out
