@@ -72,3 +72,25 @@ def masked_group_stats(df: DataFrame, keys: list[str], value: str, mask: str,
                         text(F.col("_min").cast("string")).alias(f"min_{value}"),
                         text(F.col("_max").cast("string")).alias(f"max_{value}"),
                         text(decimal_text_2(F.col("_sum"), F.col("_n"))).alias(f"avg_{value}"))
+
+
+def struct_key_group_stats(df: DataFrame, keys: list[str], value: str, mask: str,
+                           mask_text: str = NO_INFO) -> DataFrame:
+    """The same report as :func:`masked_group_stats`, grouped by one struct key.
+
+    The key columns travel as one struct; whether the masked key is NULL is
+    an aggregate (``bool_or``) rather than a key test, and the key is
+    flattened back into columns at the end.
+    """
+    grouped = (df.groupBy(F.struct(*keys).alias("key"))
+               .agg(F.min(value).alias("_min"), F.max(value).alias("_max"),
+                    F.sum(value).alias("_sum"), F.count(value).alias("_n"),
+                    F.bool_or(F.col(mask).isNull()).alias("_masked")))
+
+    def text(c: Column) -> Column:
+        return F.when(F.col("_masked"), F.lit(mask_text)).otherwise(c)
+
+    return grouped.select("key.*",
+                          text(F.col("_min").cast("string")).alias(f"min_{value}"),
+                          text(F.col("_max").cast("string")).alias(f"max_{value}"),
+                          text(decimal_text_2(F.col("_sum"), F.col("_n"))).alias(f"avg_{value}"))

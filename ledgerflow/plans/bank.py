@@ -23,7 +23,10 @@ from ledgerflow.operators.marts import (MART_COLUMNS, approx_amount_quantiles as
 from ledgerflow.operators.quality import audit_tables, run_completeness, snapshot_quality
 from ledgerflow.operators.snapshots import EXTRACTS, all_run_rows, prepare_extract, run_rows
 from ledgerflow.operators.wide import JOIN_KEYS, PART_COLUMNS, inner_join_all, pair_counts, wide_rows
+from ledgerflow.operators.snapshots import landed_account_lines
 from ledgerflow.session import use_utc
+from ledgerflow.sources.files import csv_scan_raw
+from ledgerflow.sources.jdbc import Connection, Split, jdbc_scan
 from ledgerflow.sources.lake import Lake
 from ledgerflow.sources.tables import read_table, register_source_tables
 
@@ -124,6 +127,26 @@ def ingest_account_csv(spark: SparkSession, base_dir: str, run: str = DEFAULT_RU
     return land_extract(spark, base_dir, "account", run, _lake(spark, lake))
 
 
+def land_account_csv_dir(spark: SparkSession, landing_dir: str, run: str | datetime,
+                         lake: Lake, glob: str = "*.csv") -> DataFrame:
+    """Land a folder of account CSV files as the run's account staging table.
+
+    Only files matching ``glob`` are read (stale ``.csv.bak`` copies are not),
+    every value stays text, echoed header lines are dropped, and the rows
+    are stamped with the run instant.
+    """
+    lines = csv_scan_raw(spark, landing_dir, ["guid", "account"], glob=glob)
+    landed = landed_account_lines(lines).select("guid", "account", instant_literal(run).alias("ts_created"))
+    return lake.replace(landed, "staging/account")
+
+
+def ingest_jdbc(spark: SparkSession, conn: Connection, table: str, name: str,
+                run: str | datetime, lake: Lake, split: Split | None = None) -> DataFrame:
+    """Copy a database table to staging table ``staging/<name>``, stamped with the run instant."""
+    rows = jdbc_scan(spark, conn, table, split)
+    return lake.replace(rows.withColumn("ts_created", instant_literal(run)), f"staging/{name}")
+
+
 # --- wide history --------------------------------------------------------------
 
 def _history_run(lake: Lake, run: str | datetime, schema) -> DataFrame:

@@ -118,3 +118,19 @@ def test_customer_segment_writes_both_tables(spark, sf001, scratch):
     assert seg.count() == lake.read("customer_segment").count()
     wide = lake.read("customer_wide")
     assert wide.count() >= seg.count()
+
+
+def test_account_csv_folder_landing(spark, scratch):
+    from ledgerflow.plans.bank import land_account_csv_dir
+    landing = os.path.join(scratch, "csv_landing")
+    os.makedirs(landing)
+    # CSV lines made up for the test
+    with open(os.path.join(landing, "accounts_06.csv"), "w", encoding="utf-8") as f:
+        f.write("guid,account\ng1,Domestic only\ng2,Has Account in foreign bank \nguid,account\ng3,\n")
+    with open(os.path.join(landing, "accounts_06.csv.bak"), "w", encoding="utf-8") as f:
+        f.write("guid,account\ng9,stale\n")
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    got = _rows(land_account_csv_dir(spark, landing, T1, lake))
+    assert [(r[0], r[1]) for r in got] == [("g1", "Domestic only"), ("g2", "Has Account in foreign bank "),
+                                           ("g3", None)]
+    assert {r[2].hour for r in got} == {6}

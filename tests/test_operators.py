@@ -143,3 +143,20 @@ def test_decimal_text_and_group_stats(spark):
 def test_instant_literal_is_exact(spark):
     assert spark.range(1).select(instant_literal("2024-01-05T09:00:00+03:00").cast("string")).first()[0] \
         == "2024-01-05 06:00:00"
+
+
+def test_struct_key_stats_equal_flat_stats(spark, sf001):
+    import os
+    from ledgerflow.operators.ranking import struct_key_group_stats
+    hr = spark.read.parquet(os.path.join(sf001, "hr_data.parquet"))
+    keys = ["department", "education", "gender"]
+    flat = masked_group_stats(hr, keys, "age", "education")
+    nested = struct_key_group_stats(hr, keys, "age", "education")
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted(map(tuple, nested.collect()), key=repr)
+
+
+def test_apply_python_runs_in_arrow_batches(spark):
+    from ledgerflow.functions.python import apply_python
+    df = spark.createDataFrame([("Орлов Петр",), (None,)], "n string")
+    col = apply_python(lambda s: None if s is None else s.split()[-1], "string", "n")
+    assert [r[0] for r in df.select(col).collect()] == ["Петр", None]
