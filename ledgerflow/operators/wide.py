@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.instants import utc_parts
+from ledgerflow.operators.skew import ROWS_PER_TASK, skew_safe_inner_join
 
 WIDE_COLUMNS = ["guid", "card_id", "amount", "gender", "age", "province", "zip", "account",
                 "ts_created"]
@@ -24,17 +25,16 @@ def _check_no_clashes(frames: list[DataFrame], keys: list[str]) -> None:
             seen[column] = i
 
 
-def inner_join_all(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+def inner_join_all(frames: list[DataFrame], keys: list[str],
+                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Inner join on the same keys, one row per combination of matching rows.
 
-    Every join uses the same keys, so the shuffle partitioning of the first
-    join is reused by the next ones; adaptive execution splits a hot key.
+    Every join uses the same keys (plus a salt), so the shuffle partitioning
+    of the first join is reused by the next ones.  Keys holding more rows
+    than one task should take are spread over salts (see ``skew``).
     """
     _check_no_clashes(frames, keys)
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.join(df, keys, "inner")
-    return out
+    return skew_safe_inner_join(frames, keys, rows_per_task)
 
 
 def with_utc_parts(df: DataFrame, ts: str = "ts_created") -> DataFrame:
@@ -43,10 +43,10 @@ def with_utc_parts(df: DataFrame, ts: str = "ts_created") -> DataFrame:
     return df.select("*", *[parts[p].alias(p) for p in PART_COLUMNS])
 
 
-def wide_rows(card: DataFrame, person: DataFrame, address: DataFrame,
-              account: DataFrame) -> DataFrame:
+def wide_rows(card: DataFrame, person: DataFrame, address: DataFrame, account: DataFrame,
+              rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Wide rows of staged extracts: card, person, address and account joined on guid and run."""
-    joined = inner_join_all([card, person, address, account], JOIN_KEYS)
+    joined = inner_join_all([card, person, address, account], JOIN_KEYS, rows_per_task)
     return with_utc_parts(joined.select(*WIDE_COLUMNS))
 
 

@@ -23,7 +23,8 @@ def _rows(df):
 
 
 def test_scheduled_run_reruns_change_nothing(spark, sf001, scratch):
-    lake = Lake(spark, scratch, database="ledgerflow_rerun_test")
+    db = "ledgerflow_rerun_" + os.path.basename(scratch).replace("-", "_")
+    lake = Lake(spark, scratch, database=db)
     mart1, pub1 = bank.run_schedule(spark, sf001, T1, lake)
     first = (_rows(mart1), _rows(pub1), _rows(lake.read(bank.HISTORY)))
     bank.run_schedule(spark, sf001, T2, lake)
@@ -33,7 +34,7 @@ def test_scheduled_run_reruns_change_nothing(spark, sf001, scratch):
     assert _rows(lake.read(bank.HISTORY)) == after_t2
     hours = {r["hour"] for r in lake.read(bank.MART).select("hour").distinct().collect()}
     assert hours == {6, 16}
-    tables = {t.name for t in spark.catalog.listTables("ledgerflow_rerun_test")}
+    tables = {t.name for t in spark.catalog.listTables(db)}
     assert tables == {"datamart_20260302_utc06", "datamart_20260302_utc16"}  # the catalog lower-cases names
 
 
@@ -91,11 +92,12 @@ def test_account_landing_restarts_without_loss_or_repeats(spark, scratch):
     assert got["g4"]["account"] == "Has Account in foreign bank "
 
 
-def test_table_audit_filled_empty_missing(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS ledgerflow_audit_test")
-    spark.createDataFrame([(1,), (1,)], "x int").write.mode("overwrite").saveAsTable("ledgerflow_audit_test.filled")
-    spark.createDataFrame([], "x int").write.mode("overwrite").saveAsTable("ledgerflow_audit_test.empty")
-    got = _rows(audit_tables(spark, ["filled", "empty", "missing", "filled"], "ledgerflow_audit_test"))
+def test_table_audit_filled_empty_missing(spark, scratch):
+    db = "ledgerflow_audit_" + os.path.basename(scratch).replace("-", "_")
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}'")
+    spark.createDataFrame([(1,), (1,)], "x int").write.saveAsTable(f"{db}.filled")
+    spark.createDataFrame([], "x int").write.saveAsTable(f"{db}.empty")
+    got = _rows(audit_tables(spark, ["filled", "empty", "missing", "filled"], db))
     assert got == [("empty", True, 0), ("filled", True, 2), ("missing", False, None)]
 
 

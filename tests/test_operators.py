@@ -160,3 +160,28 @@ def test_apply_python_runs_in_arrow_batches(spark):
     df = spark.createDataFrame([("Орлов Петр",), (None,)], "n string")
     col = apply_python(lambda s: None if s is None else s.split()[-1], "string", "n")
     assert [r[0] for r in df.select(col).collect()] == ["Петр", None]
+
+
+def test_skew_safe_join_spreads_hot_keys_without_changing_rows(spark):
+    from ledgerflow.operators.skew import hot_keys, skew_safe_inner_join
+    a = spark.createDataFrame([("h", i) for i in range(400)] + [("c", 1), (None, 2)], "k string, x int")
+    b = spark.createDataFrame([("h", 10), ("h", 11), ("c", 12), (None, 3)], "k string, y int")
+    c = spark.createDataFrame([("h", "p")] * 150 + [("c", "q"), ("d", "r")], "k string, z string")
+    assert len(hot_keys(a, ["k"], 100)) == 1 and hot_keys(b, ["k"], 100) == {}
+    got = skew_safe_inner_join([a, b, c], ["k"], rows_per_task=100)
+    plain = a.join(b, "k").join(c, "k")
+    assert "_salt" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+    assert got.count() == 400 * 2 * 150 + 1
+
+
+def test_wide_rows_with_salted_hot_customer(spark):
+    cards = [("g1", i, Decimal("100"), RUN) for i in range(300)] + [("g2", 999, Decimal("7000"), RUN)]
+    persons = [("g1", "Male", 40, RUN)] * 3 + [("g2", "Female", 30, RUN)]
+    addresses = [("g1", "QC", "8", RUN), ("g2", "ON", "1", RUN)]
+    accounts = [("g1", "Has Account in foreign bank", RUN), ("g2", "Domestic only", RUN)]
+    frames = _bank(spark, cards, persons, addresses, accounts)
+    salted = wide_rows(*frames, rows_per_task=50)
+    plain = wide_rows(*frames)
+    assert salted.count() == 901
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
