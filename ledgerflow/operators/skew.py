@@ -24,36 +24,55 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 2_000_000
 MAX_SALTS = 512
 SKETCH_CANDIDATES = 64
-SKETCH_TRACKED = 8192
+SKETCH_TRACKED = 2048
 
 
 def _key_hash(keys: list[str]):
     return F.xxhash64(*[F.col(k) for k in keys])
 
 
-def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK,
-             candidates: int = SKETCH_CANDIDATES) -> dict[int, int]:
-    """Key hashes estimated to hold more than ``rows_per_task`` rows, with the estimates.
-
-    Runs one aggregate over ``df``; at most ``candidates`` hashes come back.
-    """
-    not_null = None
+def _not_null(keys: list[str]):
+    cond = None
     for k in keys:
         c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    top = (df.where(not_null).select(_key_hash(keys).alias("_h"))
-           .agg(F.expr(f"approx_top_k(_h, {candidates}, {SKETCH_TRACKED})").alias("top")))
-    row = top.first()
-    items = row["top"] if row is not None and row["top"] is not None else []
-    return {int(i["item"]): int(i["count"]) for i in items if i["count"] > rows_per_task}
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def hot_keys_per_frame(frames: list[DataFrame], keys: list[str], rows_per_task: int = ROWS_PER_TASK,
+                       candidates: int = SKETCH_CANDIDATES) -> list[dict[int, int]]:
+    """Per frame, the key hashes estimated to hold more than ``rows_per_task`` rows.
+
+    One job sketches all frames together; each returns at most
+    ``candidates`` hashes with their estimated row counts.
+    """
+    hashes = None
+    for i, df in enumerate(frames):
+        part = df.where(_not_null(keys)).select(F.lit(i).alias("_f"), _key_hash(keys).alias("_h"))
+        hashes = part if hashes is None else hashes.unionByName(part)
+    sketches = (hashes.groupBy("_f")
+                .agg(F.expr(f"approx_top_k(_h, {candidates}, {SKETCH_TRACKED})").alias("top"))
+                .collect())
+    found: list[dict[int, int]] = [{} for _ in frames]
+    for row in sketches:
+        for item in row["top"] or []:
+            if item["count"] > rows_per_task:
+                found[row["_f"]][int(item["item"])] = int(item["count"])
+    return found
+
+
+def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK,
+             candidates: int = SKETCH_CANDIDATES) -> dict[int, int]:
+    """Key hashes of one frame estimated to hold more than ``rows_per_task`` rows."""
+    return hot_keys_per_frame([df], keys, rows_per_task, candidates)[0]
 
 
 def skew_safe_inner_join(frames: list[DataFrame], keys: list[str],
                          rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> DataFrame:
     """Inner join of all frames on ``keys``: one row per combination of matching rows."""
     hot: dict[int, tuple[int, int]] = {}
-    for i, df in enumerate(frames):
-        for h, rows in hot_keys(df, keys, rows_per_task).items():
+    for i, found in enumerate(hot_keys_per_frame(frames, keys, rows_per_task)):
+        for h, rows in found.items():
             if h not in hot or rows > hot[h][1]:
                 hot[h] = (i, rows)
     if not hot:
