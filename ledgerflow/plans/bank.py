@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from ledgerflow.functions.bands import contiguous_band, gap_band
 from ledgerflow.functions.instants import instant_literal, table_suffix, utc_partition_values
@@ -41,6 +42,12 @@ DEFAULT_PUBLISH_BASE = "datamart"
 
 HISTORY = "wide_history"
 MART = "balance_mart"
+MART_SCHEMA = StructType([StructField("year", IntegerType()), StructField("month", IntegerType()),
+                          StructField("day", IntegerType()), StructField("hour", IntegerType()),
+                          StructField("category", StringType()), StructField("weight", DoubleType()),
+                          StructField("mans_weight", DoubleType())])
+# As stored: data columns first, then the partition columns.
+MART_STORED_SCHEMA = StructType(MART_SCHEMA.fields[4:] + MART_SCHEMA.fields[:4])
 SEGMENT_COLUMNS = ["guid", "card_id", "amount", "gender", "age", "province", "zip"]
 # Source tables of all jobs, as audited by default, plus one name that is never created.
 AUDIT_TABLES = ["person", "card", "person_adress", "account", "songs", "artists", "people",
@@ -153,7 +160,7 @@ def _history_run(lake: Lake, run: str | datetime, schema) -> DataFrame:
     if not lake.exists(HISTORY):
         return lake.spark.createDataFrame([], schema)
     parts = utc_partition_values(run)
-    h = lake.read(HISTORY)
+    h = lake.read(HISTORY, schema)
     cond = F.col("ts_created") == instant_literal(run)
     for column, value in parts.items():
         cond = cond & (F.col(column) == value)
@@ -190,11 +197,10 @@ def _hour_key(parts: dict[str, int] | None = None) -> F.Column:
 
 def _read_mart(lake: Lake, first: str | datetime, last: str | datetime) -> DataFrame:
     if not lake.exists(MART):
-        return lake.spark.createDataFrame(
-            [], "year int, month int, day int, hour int, category string, weight double, mans_weight double")
+        return lake.spark.createDataFrame([], MART_SCHEMA)
     key = _hour_key()
     lo, hi = _hour_key(utc_partition_values(first)), _hour_key(utc_partition_values(last))
-    return lake.read(MART).where(key.between(lo, hi)).select(*MART_COLUMNS)
+    return lake.read(MART, MART_STORED_SCHEMA).where(key.between(lo, hi)).select(*MART_COLUMNS)
 
 
 def store_mart(lake: Lake, wide: DataFrame, first: str | datetime,
@@ -251,7 +257,8 @@ def scheduled_mart_run(spark: SparkSession, base_dir: str, run: str = DEFAULT_RU
     return run_schedule(spark, base_dir, run, _lake(spark, lake), base_name)[0]
 
 
-def backfill_marts(lake: Lake, start: str | datetime, end: str | datetime) -> DataFrame:
+def backfill_marts(lake: Lake, start: str | datetime, end: str | datetime,
+                   history_schema: StructType | None = None) -> DataFrame:
     """Marts of every run stored in history between two instants, inclusive.
 
     Partition filters on the hour columns prune the history to the range;
@@ -263,7 +270,7 @@ def backfill_marts(lake: Lake, start: str | datetime, end: str | datetime) -> Da
     key = _hour_key()
     in_range = (key.between(_hour_key(utc_partition_values(start)), _hour_key(utc_partition_values(end)))
                 & F.col("ts_created").between(lo, hi))
-    return store_mart(lake, lake.read(HISTORY).where(in_range), start, end)
+    return store_mart(lake, lake.read(HISTORY, history_schema).where(in_range), start, end)
 
 
 def mart_backfill(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
@@ -273,7 +280,7 @@ def mart_backfill(spark: SparkSession, base_dir: str, start: str = DEFAULT_START
     lk = _lake(spark, lake)
     if not lk.exists(HISTORY):
         build_history(spark, base_dir, lk)
-    return backfill_marts(lk, start, end)
+    return backfill_marts(lk, start, end, all_runs_wide(spark, base_dir).schema)
 
 
 def segment_predicate() -> F.Column:

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.operators.marts import MART_COLUMNS, band_shares
 from ledgerflow.operators.wide import PART_COLUMNS
-from ledgerflow.plans.bank import HISTORY, MART, build_history
+from ledgerflow.plans.bank import (HISTORY, MART, MART_SCHEMA, MART_STORED_SCHEMA, all_runs_wide,
+                                   build_history)
 from ledgerflow.session import use_utc
 from ledgerflow.sources.lake import Lake
 
 
-def refresh_touched_marts(lake: Lake, batch: DataFrame) -> None:
+def refresh_touched_marts(lake: Lake, batch: DataFrame, schema: StructType) -> None:
     """Recompute and replace the marts of the run hours present in ``batch``.
 
     The touched hours number at most the files of the batch, which the
@@ -27,19 +29,23 @@ def refresh_touched_marts(lake: Lake, batch: DataFrame) -> None:
     lets dynamic partition pruning read only those hours of history.
     """
     touched = batch.select(*PART_COLUMNS).distinct()
-    history = lake.read(HISTORY).join(F.broadcast(touched), PART_COLUMNS, "left_semi")
+    history = lake.read(HISTORY, schema).join(F.broadcast(touched), PART_COLUMNS, "left_semi")
     lake.replace_partitions(band_shares(history).select(*MART_COLUMNS), MART, PART_COLUMNS)
 
 
-def refresh_marts_stream(spark: SparkSession, lake: Lake, max_files_per_trigger: int = 1000) -> None:
-    """Process all history files that arrived since the last run, then stop."""
-    schema = lake.read(HISTORY).schema
+def refresh_marts_stream(spark: SparkSession, lake: Lake, schema: StructType | None = None,
+                         max_files_per_trigger: int = 1000) -> None:
+    """Process all history files that arrived since the last run, then stop.
+
+    ``schema`` is the history's schema; without it, it is read from the files.
+    """
+    schema = schema or lake.read(HISTORY).schema
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(lake.path(HISTORY)))
     query = (stream.writeStream
              .option("checkpointLocation", lake.path("_checkpoints/mart_refresh"))
-             .foreachBatch(lambda batch, _epoch: refresh_touched_marts(lake, batch))
+             .foreachBatch(lambda batch, _epoch: refresh_touched_marts(lake, batch, schema))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -53,10 +59,10 @@ def mart_incremental(spark: SparkSession, base_dir: str, lake: Lake | str | None
     """
     use_utc(spark)
     lk = lake if isinstance(lake, Lake) else Lake.for_session(spark, lake)
+    schema = all_runs_wide(spark, base_dir).schema
     if not lk.exists(HISTORY):
         build_history(spark, base_dir, lk)
-    refresh_marts_stream(spark, lk)
+    refresh_marts_stream(spark, lk, schema)
     if not lk.exists(MART):
-        return spark.createDataFrame(
-            [], "year int, month int, day int, hour int, category string, weight double, mans_weight double")
-    return lk.read(MART).select(*MART_COLUMNS)
+        return spark.createDataFrame([], MART_SCHEMA)
+    return lk.read(MART, MART_STORED_SCHEMA).select(*MART_COLUMNS)
