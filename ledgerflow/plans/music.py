@@ -49,6 +49,16 @@ def popular_artist_duration(spark: SparkSession, base_dir: str, strategy: str =
     return joined.select("artist_name", (F.col("duration") * F.col("listed")).alias("total_duration"))
 
 
+def popular_artist_duration_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The popular-artist totals joined row by row with a forced sort-merge join."""
+    return popular_artist_duration(spark, base_dir, strategy="merge", preaggregate=False)
+
+
+def popular_artist_duration_broadcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The popular-artist totals joined row by row, broadcasting the artists once proven small."""
+    return popular_artist_duration(spark, base_dir, strategy="broadcast", preaggregate=False)
+
+
 def artist_song_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every artist id: chart songs under its name, mean and longest duration."""
     songs = read_table(spark, base_dir, "songs")
@@ -75,6 +85,12 @@ def skew_safe_key_count(spark: SparkSession, base_dir: str, salts: int = 16) ->
     return salted_count(songs, "artist_name", salts, out="songs")
 
 
+def plain_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart rows per artist name with a plain one-stage count, to set against the salted count."""
+    songs = read_table(spark, base_dir, "songs").select("artist_name")
+    return songs.groupBy("artist_name").agg(F.count(F.lit(1)).alias("songs"))
+
+
 def song_name_id_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each chart row labelled ``<title>-<id>``; untitled rows have a NULL label."""
     songs = read_table(spark, base_dir, "songs")

@@ -32,13 +32,17 @@ CASES = [
     (account_landing.account_landing_stream, bank_sql.ACCOUNT_LANDING_SQL),
     (music.country_artist_summary, music_sql.COUNTRY_ARTIST_SUMMARY_SQL),
     (music.popular_artist_duration, music_sql.POPULAR_ARTIST_DURATION_SQL),
+    (music.popular_artist_duration_merge, music_sql.POPULAR_ARTIST_DURATION_SQL),
+    (music.popular_artist_duration_broadcast, music_sql.POPULAR_ARTIST_DURATION_SQL),
     (music.artist_song_stats, music_sql.ARTIST_SONG_STATS_SQL),
     (music.top_artist_frequencies, music_sql.TOP_ARTIST_FREQUENCIES_SQL),
     (music.skew_safe_key_count, music_sql.SKEW_SAFE_KEY_COUNT_SQL),
+    (music.plain_key_count, music_sql.SKEW_SAFE_KEY_COUNT_SQL),
     (music.song_name_id_label, music_sql.SONG_NAME_ID_LABEL_SQL),
     (music.approx_top_artists, music_sql.APPROX_TOP_ARTISTS_SQL),
     (hr.training_score_rank, hr_sql.TRAINING_SCORE_RANK_SQL),
     (hr.employee_age_stats, hr_sql.EMPLOYEE_AGE_STATS_SQL),
+    (hr.struct_key_age_stats, hr_sql.EMPLOYEE_AGE_STATS_SQL),
     (people.people_typed_load, people_sql.PEOPLE_TYPED_LOAD_SQL),
     (people.phone_format_check, people_sql.PHONE_FORMAT_CHECK_SQL),
     (people.name_contains_filter, people_sql.NAME_CONTAINS_FILTER_SQL),
@@ -60,7 +64,7 @@ CASES = [
     (text.text_round_trip, text_sql.TEXT_ROUND_TRIP_SQL),
 ]
 
-ORDERED = {hr.employee_age_stats, people.union_city_stats}
+ORDERED = {hr.employee_age_stats, hr.struct_key_age_stats, people.union_city_stats}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
