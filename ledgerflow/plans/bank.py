@@ -22,9 +22,9 @@ from ledgerflow.operators.marts import (MART_COLUMNS, approx_amount_quantiles as
                                         approx_distinct_clients as _distinct_clients,
                                         band_shares, client_band_shares)
 from ledgerflow.operators.quality import audit_tables, run_completeness, snapshot_quality
-from ledgerflow.operators.snapshots import EXTRACTS, all_run_rows, prepare_extract, run_rows
+from ledgerflow.operators.snapshots import (EXTRACTS, all_run_rows, landed_account_lines,
+                                            prepare_extract, run_rows)
 from ledgerflow.operators.wide import JOIN_KEYS, PART_COLUMNS, inner_join_all, pair_counts, wide_rows
-from ledgerflow.operators.snapshots import landed_account_lines
 from ledgerflow.session import use_utc
 from ledgerflow.sources.files import csv_scan_raw
 from ledgerflow.sources.jdbc import Connection, Split, jdbc_scan

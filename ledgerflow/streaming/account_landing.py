@@ -9,7 +9,6 @@ hour of their run stamp.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.instants import parse_instant, utc_parts
