@@ -55,12 +55,15 @@ class Lake:
     def replace_partitions(self, df: DataFrame, name: str, by: list[str]) -> None:
         """Replace only the partitions present in ``df``; all others stay as they are.
 
-        The ``rebalance`` hint clusters rows by the partition columns, so each
-        output partition gets few files, while adaptive execution splits a
-        large partition over several writers instead of sending a whole run
-        through one task.
+        With adaptive execution on, the ``rebalance`` hint clusters rows by the
+        partition columns, so each output partition gets few files, while a
+        large partition is split over several writers instead of sending a
+        whole run through one task.  Without it, rows are written where they
+        are, so no single task ever holds a whole partition.
         """
-        (df.hint("rebalance", *by).write.mode("overwrite")
+        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        out = df.hint("rebalance", *by) if adaptive else df
+        (out.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*by).parquet(self.path(name)))
 
