@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.functions.people import age_from_text
 from ledgerflow.sources.tables import require_columns
 
 PEOPLE_COLUMNS = ["full_name", "age", "city", "hobby", "phone", "file_name"]
+PEOPLE_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in PEOPLE_COLUMNS])
 
 
 def declared_text(raw: DataFrame) -> DataFrame:
-    """The landed lines under the declared all-text schema, in declared column order."""
+    """The landed lines reconciled to the declared all-text schema, in declared column order.
+
+    Missing columns are an error rather than silently NULL; nothing is inferred.
+    """
     require_columns(raw, PEOPLE_COLUMNS, "people")
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in PEOPLE_COLUMNS])
+    return raw.to(PEOPLE_TEXT_SCHEMA)
 
 
 def typed_people(raw: DataFrame) -> DataFrame:
