@@ -13,6 +13,7 @@ def salted_count(df: DataFrame, key: str, salts: int = 16, out: str = "count") -
     over ``salts`` reducers; stage two sums the partial counts per key.  The
     salt is its own column, derived from a row id, so keys are never altered
     (a key holding ``#`` stays whole) and the result equals a plain count.
+    The row id is stable for a scan, so a recomputed task salts alike.
     """
     salt = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
     partial = (df.select(F.col(key), salt.alias("_salt"))

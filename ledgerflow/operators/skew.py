@@ -69,7 +69,13 @@ def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK,
 
 def skew_safe_inner_join(frames: list[DataFrame], keys: list[str],
                          rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> DataFrame:
-    """Inner join of all frames on ``keys``: one row per combination of matching rows."""
+    """Inner join of all frames on ``keys``: one row per combination of matching rows.
+
+    The spread input takes its salt from the row's position
+    (``monotonically_increasing_id``), which is stable when the frames are
+    scans with narrow transformations, as the jobs pass; a recomputed task
+    then gives every row the same salt again.
+    """
     hot: dict[int, tuple[int, int]] = {}
     for i, found in enumerate(hot_keys_per_frame(frames, keys, rows_per_task)):
         for h, rows in found.items():

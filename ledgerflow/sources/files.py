@@ -15,6 +15,8 @@ EXACT_CSV_WRITE = {
     "quoteAll": "false",
     "escape": '"',
     "encoding": "UTF-8",
+    # Multi-line values make CSV files unsplittable on read, so files stay bounded.
+    "maxRecordsPerFile": "1000000",
 }
 EXACT_CSV_READ = {
     "header": "true",

@@ -40,5 +40,9 @@ def jdbc_scan(spark: SparkSession, conn: Connection, table: str,
 
 
 def jdbc_overwrite(df: DataFrame, conn: Connection, table: str, writers: int = 8) -> None:
-    """Replace a database table with the rows, writing through at most ``writers`` connections."""
-    df.coalesce(writers).write.jdbc(conn.url, table, mode="overwrite", properties=dict(conn.properties))
+    """Replace a database table with the rows, writing through ``writers`` connections.
+
+    The rows are shuffled to ``writers`` partitions rather than coalesced, so
+    the work before the write keeps its own parallelism.
+    """
+    df.repartition(writers).write.jdbc(conn.url, table, mode="overwrite", properties=dict(conn.properties))
