@@ -143,6 +143,30 @@ def numbered_values(chunks: DataFrame, order_col: str = "chunk_no", text_col: st
                     F.col("f").cast("bigint").alias("value")))
 
 
+def file_values(spark, path: str, sep: str = ";", blocks: int = 8) -> DataFrame:
+    """Positional values of a ``sep``-separated number array stored in text files.
+
+    Records are read with ``sep`` as the record separator, so each record is
+    one field and a record crossing a split border is read whole by one
+    split.  A field's place is (file, split start, order within the split);
+    positions come from an exclusive prefix sum of per-split counts, and a
+    window within each split, which holds at most one split's fields.
+    Files are taken in path order.
+    """
+    raw = (spark.read.option("lineSep", sep).text(path)
+           .select(F.struct(F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.file_block_start").alias("start")).alias("split"),
+                   F.monotonically_increasing_id().alias("seq"),
+                   _strip(F.col("value")).alias("f"))
+           .where(F.col("f") != ""))
+    per_split = raw.groupBy("split").agg(F.count(F.lit(1)).alias("k"))
+    offsets = exclusive_sum(per_split, "split", "k", "offset", blocks).select("split", "offset")
+    in_split = F.row_number().over(Window.partitionBy("split").orderBy("seq"))
+    return (raw.join(offsets, "split")
+            .select((F.col("offset") + in_split).cast("bigint").alias("pos"),
+                    F.col("f").cast("bigint").alias("value")))
+
+
 def value_stats(values: DataFrame) -> DataFrame:
     """Count, sum and exact sum of squares (``decimal(38,0)``) of the ``value`` column."""
     wide = F.col("value").cast("decimal(38,0)")

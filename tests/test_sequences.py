@@ -81,3 +81,21 @@ def test_result_does_not_depend_on_partitioning(spark, blocks):
     text = ";".join(str(i * 37 % 1000) for i in range(500))
     chunks = chunked(spark, text, list(range(3, len(text), 11))).repartition(5)
     assert [v for _, v in parsed(spark, chunks, blocks)] == brute_force(text)
+
+
+def test_text_file_source_keeps_positions_across_splits(spark, scratch):
+    import os
+    from ledgerflow.operators.sequences import file_values
+    texts = [" 12 ;;\n345678;9 ;\t;-4;", "1234567890123;\n7;8", ";;" + ";".join(str(i) for i in range(300)) + "\n"]
+    for i, t in enumerate(texts):  # arrays made up for the test, one per file
+        with open(os.path.join(scratch, f"part-{i}.txt"), "w", encoding="utf-8") as f:
+            f.write(t)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # many splits per file
+    try:
+        got = [tuple(r) for r in file_values(spark, scratch, blocks=3).orderBy("pos").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [v for t in texts for v in brute_force(t)]
+    assert [v for _, v in got] == expected
+    assert [p for p, _ in got] == list(range(1, len(expected) + 1))
