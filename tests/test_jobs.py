@@ -136,3 +136,18 @@ def test_account_csv_folder_landing(spark, scratch):
     assert [(r[0], r[1]) for r in got] == [("g1", "Domestic only"), ("g2", "Has Account in foreign bank "),
                                            ("g3", None)]
     assert {r[2].hour for r in got} == {6}
+
+
+def test_history_layout_is_one_folder_per_run_hour(spark, sf001, scratch):
+    lake = Lake(spark, scratch)
+    bank.wide_history(spark, sf001, run=T1, lake=lake)
+    bank.wide_history(spark, sf001, run=T2, lake=lake)
+    hours = []
+    files = 0
+    for root, _dirs, names in os.walk(lake.path(bank.HISTORY)):
+        parquet = [n for n in names if n.endswith(".parquet")]
+        if parquet:
+            hours.append(os.path.relpath(root, lake.path(bank.HISTORY)))
+            files += len(parquet)
+    assert sorted(hours) == ["year=2026/month=3/day=2/hour=16", "year=2026/month=3/day=2/hour=6"]
+    assert 2 <= files <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
