@@ -24,9 +24,9 @@ def age_from_text(age: str | Column) -> Column:
 
 
 def age_text_is_bad(age: str | Column) -> Column:
-    """True for a non-NULL age text that is not a whole number."""
+    """True for a non-NULL age text that is not a whole number (ASCII digits only)."""
     a = _col(age)
-    return a.isNotNull() & age_from_text(a).isNull()
+    return a.isNotNull() & ~a.rlike(DIGITS_PATTERN)
 
 
 def phone_is_valid(phone: str | Column, prefix: str = PHONE_PREFIX,

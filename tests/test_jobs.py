@@ -105,9 +105,10 @@ def test_quarantines(spark, odd, scratch):
     lake = Lake(spark, scratch)
     typed = people.people_typed_load(spark, odd, lake=lake)
     bad = lake.read("people_quarantine")
-    assert bad.where(F.col("age").rlike(r"\A[0-9]+\z")).count() == 0
-    assert bad.count() == typed.where(F.col("age").isNull()).count() - \
-        spark.read.parquet(os.path.join(odd, "people.parquet")).where(F.col("age").isNull()).count()
+    raw = spark.read.parquet(os.path.join(odd, "people.parquet"))
+    assert bad.where(F.col("age").rlike(r"\A[0-9]+\z") | F.col("age").isNull()).count() == 0
+    assert bad.count() == raw.where(F.col("age").isNotNull() & ~F.col("age").rlike(r"\A[0-9]+\z")).count() > 0
+    assert typed.count() == raw.count()
     check = people.phone_format_check(spark, odd, lake=lake).first()
     assert lake.read("phone_quarantine").count() == check["invalid"]
     assert check["all_valid"] == (check["invalid"] == 0)
