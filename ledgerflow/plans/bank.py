@@ -10,6 +10,7 @@ stored history, never from current sources.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,11 +100,12 @@ def land_extract(spark: SparkSession, base_dir: str, name: str, run: str | datet
     return lake.replace(staged_run(spark, base_dir, name, run), f"staging/{name}")
 
 
-def land_run(spark: SparkSession, base_dir: str, run: str | datetime,
-             lake: Lake) -> dict[str, DataFrame]:
-    """Land all four extracts of a run."""
-    return {n: land_extract(spark, base_dir, n, run, lake)
-            for n in ("person", "card", "address", "account")}
+def land_run(spark: SparkSession, base_dir: str, run: str | datetime, lake: Lake,
+             names: tuple[str, ...] = ("person", "card", "address", "account")) -> dict[str, DataFrame]:
+    """Land the extracts of a run; the independent writes are submitted as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(land_extract, spark, base_dir, n, run, lake) for n in names}
+        return {n: f.result() for n, f in futures.items()}
 
 
 def ingest_person_snapshot(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN,
@@ -297,7 +299,7 @@ def customer_segment(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN,
     """
     use_utc(spark)
     lk = _lake(spark, lake)
-    staged = {n: land_extract(spark, base_dir, n, run, lk) for n in ("person", "card", "address")}
+    staged = land_run(spark, base_dir, run, lk, ("person", "card", "address"))
     wide = inner_join_all([staged["person"], staged["card"], staged["address"]], JOIN_KEYS)
     wide = lk.replace(wide.select(*SEGMENT_COLUMNS, "ts_created"), "customer_wide")
     return lk.replace(wide.where(segment_predicate()).select(*SEGMENT_COLUMNS), "customer_segment")
