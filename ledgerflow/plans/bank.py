@@ -170,9 +170,13 @@ def _history_run(lake: Lake, run: str | datetime, schema) -> DataFrame:
 
 
 def extend_history(lake: Lake, staged: dict[str, DataFrame], run: str | datetime) -> DataFrame:
-    """Replace the run's partition of the wide history with the join of its staged extracts."""
+    """Replace the run's partition of the wide history with the join of its staged extracts.
+
+    Only the run's hour folder is rewritten, so a rerun replaces exactly the
+    run's rows, even when the run now has none.
+    """
     wide = wide_rows(staged["card"], staged["person"], staged["address"], staged["account"])
-    lake.replace_partitions(wide, HISTORY, PART_COLUMNS)
+    lake.replace_partition(wide, HISTORY, utc_partition_values(run))
     return _history_run(lake, run, wide.schema)
 
 
@@ -207,8 +211,16 @@ def _read_mart(lake: Lake, first: str | datetime, last: str | datetime) -> DataF
 
 def store_mart(lake: Lake, wide: DataFrame, first: str | datetime,
                last: str | datetime | None = None) -> DataFrame:
-    """Compute marts of the wide rows, replace their hour partitions, read the range back."""
-    lake.replace_partitions(band_shares(wide).select(*MART_COLUMNS), MART, PART_COLUMNS)
+    """Compute marts of the wide rows, replace their hour partitions, read the range back.
+
+    For one run (``last`` not given) exactly that run's partition is
+    replaced, also with no rows; for a range, the partitions of the runs found.
+    """
+    mart = band_shares(wide).select(*MART_COLUMNS)
+    if last is None:
+        lake.replace_partition(mart, MART, utc_partition_values(first))
+    else:
+        lake.replace_partitions(mart, MART, PART_COLUMNS)
     return _read_mart(lake, first, last or first)
 
 

@@ -67,6 +67,23 @@ class Lake:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*by).parquet(self.path(name)))
 
+    def partition_path(self, name: str, values: dict[str, int]) -> str:
+        """Folder of one partition, in the ``column=value`` layout partition discovery reads."""
+        return self.path(name) + "".join(f"/{k}={v}" for k, v in values.items())
+
+    def replace_partition(self, df: DataFrame, name: str, values: dict[str, int]) -> None:
+        """Replace exactly one partition, also when ``df`` is empty.
+
+        The rows, without their partition columns, overwrite that partition's
+        folder; every other partition is untouched.  With adaptive execution
+        the rows are rebalanced into files of the advisory size.
+        """
+        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        out = df.drop(*values)
+        if adaptive:
+            out = out.hint("rebalance")
+        out.write.mode("overwrite").parquet(self.partition_path(name, values))
+
     def append(self, df: DataFrame, name: str, by: list[str] | None = None) -> None:
         """Add rows to the table, partitioned when ``by`` is given."""
         writer = df.write.mode("append")

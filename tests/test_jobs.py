@@ -152,3 +152,17 @@ def test_history_layout_is_one_folder_per_run_hour(spark, sf001, scratch):
             files += len(parquet)
     assert sorted(hours) == ["year=2026/month=3/day=2/hour=16", "year=2026/month=3/day=2/hour=6"]
     assert 2 <= files <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rerun_that_now_finds_no_rows_clears_the_run(spark, sf001, scratch):
+    lake = Lake(spark, scratch)
+    bank.run_schedule(spark, sf001, T1, lake)
+    bank.run_schedule(spark, sf001, T2, lake)
+    staged = bank.land_run(spark, sf001, T1, lake)
+    staged["account"] = staged["account"].where("false")  # the run's account lines are gone
+    history = bank.extend_history(lake, staged, T1)
+    mart = bank.store_mart(lake, history, T1)
+    assert history.count() == 0 and mart.count() == 0
+    hours = {r["hour"] for r in lake.read(bank.HISTORY).select("hour").distinct().collect()}
+    assert hours == {16}
+    assert {r["hour"] for r in lake.read(bank.MART).select("hour").distinct().collect()} == {16}
