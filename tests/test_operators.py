@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from decimal import Decimal
 
 import pytest
@@ -170,7 +172,10 @@ def test_skew_safe_join_spreads_hot_keys_without_changing_rows(spark):
     assert len(hot_keys(a, ["k"], 100)) == 1 and hot_keys(b, ["k"], 100) == {}
     got = skew_safe_inner_join([a, b, c], ["k"], rows_per_task=100)
     plain = a.join(b, "k").join(c, "k")
-    assert "_salt" in got._jdf.queryExecution().executedPlan().toString()
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        got.explain()
+    assert "_salt" in printed.getvalue()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
     assert got.count() == 400 * 2 * 150 + 1
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from ledgerflow.operators.marts import band_shares
@@ -10,8 +13,12 @@ from ledgerflow.sources.lake import Lake
 
 
 def plan(df) -> str:
+    """The physical plan as ``explain`` prints it."""
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_run_stamp_prefilter_reaches_the_scan(spark, sf001):
