@@ -166,3 +166,13 @@ def test_rerun_that_now_finds_no_rows_clears_the_run(spark, sf001, scratch):
     hours = {r["hour"] for r in lake.read(bank.HISTORY).select("hour").distinct().collect()}
     assert hours == {16}
     assert {r["hour"] for r in lake.read(bank.MART).select("hour").distinct().collect()} == {16}
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from ledgerflow.__main__ import main
+    out = os.path.join(scratch, "out")
+    main(["bank.balance_mart", sf001, "--param", f"run={T2}", "--lake", os.path.join(scratch, "lake"),
+          "--output", out])
+    got = spark.read.parquet(out)
+    assert got.columns == ["year", "month", "day", "hour", "category", "weight", "mans_weight"]
+    assert {r["hour"] for r in got.collect()} == {16}
