@@ -32,19 +32,29 @@ def resolve(job: str):
     raise SystemExit(f"unknown job {job!r}")
 
 
+def _value(text: str):
+    """A parameter value: an integer or a number when it reads as one, else the text."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerflow", description="Run one ledgerflow job.")
     parser.add_argument("job", help="<module>.<function>, e.g. bank.balance_mart")
     parser.add_argument("base_dir", help="folder holding the source tables (<table>.parquet)")
     parser.add_argument("--lake", help="root folder of written tables (shared storage)")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
-                        help="a job parameter, given as text")
+                        help="a job parameter; numbers are read as numbers")
     parser.add_argument("--output", help="write the result here as Parquet, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
     fn = resolve(args.job)
-    kwargs = dict(p.split("=", 1) for p in args.param)
+    kwargs = {name: _value(value) for name, value in (p.split("=", 1) for p in args.param)}
     if args.lake:
         kwargs["lake"] = args.lake
     spark = SparkSession.builder.appName(f"ledgerflow {args.job}").getOrCreate()

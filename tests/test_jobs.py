@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.marts import MART_COLUMNS, band_shares
 from ledgerflow.operators.quality import audit_tables
-from ledgerflow.plans import bank, people
+from ledgerflow.plans import bank, numbers, people
 from ledgerflow.sources.lake import Lake
 from ledgerflow.streaming.account_landing import ACCOUNT_HISTORY, land_account_stream
 from ledgerflow.streaming.mart_refresh import refresh_marts_stream
@@ -176,3 +176,11 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
     got = spark.read.parquet(out)
     assert got.columns == ["year", "month", "day", "hour", "category", "weight", "mans_weight"]
     assert {r["hour"] for r in got.collect()} == {16}
+
+
+def test_command_line_reads_numbers(spark, odd, scratch):
+    from ledgerflow.__main__ import main
+    out = os.path.join(scratch, "kth")
+    main(["numbers.kth_from_end", odd, "--param", "k=1", "--output", out])
+    last = numbers.sequence_parse(spark, odd).orderBy(F.desc("pos")).first()
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [tuple(last)]
