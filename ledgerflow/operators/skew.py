@@ -68,16 +68,25 @@ def hot_keys(df: DataFrame, keys: list[str], rows_per_task: int = ROWS_PER_TASK,
 
 
 def skew_safe_inner_join(frames: list[DataFrame], keys: list[str],
-                         rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS) -> DataFrame:
+                         rows_per_task: int = ROWS_PER_TASK, max_salts: int = MAX_SALTS,
+                         sketch_frames: list[DataFrame] | None = None,
+                         sketch_keys: list[str] | None = None) -> DataFrame:
     """Inner join of all frames on ``keys``: one row per combination of matching rows.
 
+    ``sketch_keys`` (a subset of ``keys``) and ``sketch_frames`` (for example
+    the raw sources of the frames, of which only those columns are read) let
+    the sketch run on cheaper inputs; rows that match on ``keys`` match on
+    the subset, so the salt plan stays the same for partners.
+
     The spread input takes its salt from the row's position
     (``monotonically_increasing_id``), which is stable when the frames are
     scans with narrow transformations, as the jobs pass; a recomputed task
     then gives every row the same salt again.
     """
+    plan_keys = sketch_keys or keys
+    sketched = [df.select(*plan_keys) for df in (sketch_frames or frames)]
     hot: dict[int, tuple[int, int]] = {}
-    for i, found in enumerate(hot_keys_per_frame(frames, keys, rows_per_task)):
+    for i, found in enumerate(hot_keys_per_frame(sketched, plan_keys, rows_per_task)):
         for h, rows in found.items():
             if h not in hot or rows > hot[h][1]:
                 hot[h] = (i, rows)
@@ -92,7 +101,7 @@ def skew_safe_inner_join(frames: list[DataFrame], keys: list[str],
         "_h long, _salts int, _spread int")
     salted = []
     for i, df in enumerate(frames):
-        tagged = df.withColumn("_h", _key_hash(keys)).join(F.broadcast(plan), "_h", "left")
+        tagged = df.withColumn("_h", _key_hash(plan_keys)).join(F.broadcast(plan), "_h", "left")
         spread = F.pmod(F.monotonically_increasing_id(), F.col("_salts")).cast("int")
         salt = (F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
                 .when(F.col("_spread") == i, F.array(spread))

@@ -26,15 +26,20 @@ def _check_no_clashes(frames: list[DataFrame], keys: list[str]) -> None:
 
 
 def inner_join_all(frames: list[DataFrame], keys: list[str],
-                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = ROWS_PER_TASK,
+                   sketch_frames: list[DataFrame] | None = None) -> DataFrame:
     """Inner join on the same keys, one row per combination of matching rows.
 
     Every join uses the same keys (plus a salt), so the shuffle partitioning
     of the first join is reused by the next ones.  Keys holding more rows
-    than one task should take are spread over salts (see ``skew``).
+    than one task should take are spread over salts (see ``skew``); hot
+    keys are looked for by ``guid`` in ``sketch_frames`` when given (the raw
+    sources, read for that one column), else in the frames.
     """
     _check_no_clashes(frames, keys)
-    return skew_safe_inner_join(frames, keys, rows_per_task)
+    sketch_keys = ["guid"] if sketch_frames is not None else None
+    return skew_safe_inner_join(frames, keys, rows_per_task, sketch_frames=sketch_frames,
+                                sketch_keys=sketch_keys)
 
 
 def with_utc_parts(df: DataFrame, ts: str = "ts_created") -> DataFrame:
@@ -44,9 +49,10 @@ def with_utc_parts(df: DataFrame, ts: str = "ts_created") -> DataFrame:
 
 
 def wide_rows(card: DataFrame, person: DataFrame, address: DataFrame, account: DataFrame,
-              rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+              rows_per_task: int = ROWS_PER_TASK,
+              sketch_frames: list[DataFrame] | None = None) -> DataFrame:
     """Wide rows of staged extracts: card, person, address and account joined on guid and run."""
-    joined = inner_join_all([card, person, address, account], JOIN_KEYS, rows_per_task)
+    joined = inner_join_all([card, person, address, account], JOIN_KEYS, rows_per_task, sketch_frames)
     return with_utc_parts(joined.select(*WIDE_COLUMNS))
 
 

@@ -80,16 +80,27 @@ def staged_all_runs(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return all_run_rows(source, columns)
 
 
+def _raw_sources(spark: SparkSession, base_dir: str) -> list[DataFrame]:
+    """The four source tables in join order, for finding hot customers by ``guid`` alone."""
+    return [read_table(spark, base_dir, EXTRACTS[n][0]) for n in ("card", "person", "address", "account")]
+
+
 def run_wide(spark: SparkSession, base_dir: str, run: str | datetime) -> DataFrame:
     """A run's wide rows computed from the extracts (a plan; nothing is written)."""
     s = {n: staged_run(spark, base_dir, n, run) for n in ("card", "person", "address", "account")}
-    return wide_rows(s["card"], s["person"], s["address"], s["account"])
+    return wide_rows(s["card"], s["person"], s["address"], s["account"],
+                     sketch_frames=_raw_sources(spark, base_dir))
 
 
 def all_runs_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wide rows of every run in one join on ``(guid, run instant)`` (a plan)."""
+    """Wide rows of every run in one join on ``(guid, run instant)`` (a plan).
+
+    Hot customers are looked for in the raw sources' ``guid`` column, so the
+    stamps are parsed once, by the join itself.
+    """
     s = {n: staged_all_runs(spark, base_dir, n) for n in ("card", "person", "address", "account")}
-    return wide_rows(s["card"], s["person"], s["address"], s["account"])
+    return wide_rows(s["card"], s["person"], s["address"], s["account"],
+                     sketch_frames=_raw_sources(spark, base_dir))
 
 
 # --- landing -----------------------------------------------------------------

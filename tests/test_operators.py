@@ -190,3 +190,13 @@ def test_wide_rows_with_salted_hot_customer(spark):
     plain = wide_rows(*frames)
     assert salted.count() == 901
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_skew_plan_from_raw_sources_by_guid(spark):
+    from ledgerflow.operators.skew import skew_safe_inner_join
+    a = spark.createDataFrame([("h", 1, i) for i in range(300)] + [("h", 2, 0), ("c", 1, 0)], "guid string, run int, x int")
+    b = spark.createDataFrame([("h", 1, "p"), ("h", 2, "q"), ("c", 1, "r")], "guid string, run int, y string")
+    raw = [a.select("guid"), b.select("guid")]
+    got = skew_safe_inner_join([a, b], ["guid", "run"], rows_per_task=50, sketch_frames=raw, sketch_keys=["guid"])
+    plain = a.join(b, ["guid", "run"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
