@@ -53,32 +53,40 @@ def snapshot_quality(extracts: dict[str, DataFrame], guid: str = "guid",
                     "null_guids"))
 
 
-def run_completeness(stamps: dict[str, DataFrame], counted: dict[str, Column],
-                     joined: DataFrame, stamp: str = "ts_created") -> DataFrame:
+def run_completeness(extracts: dict[str, DataFrame], counted: dict[str, Column],
+                     guid: str = "guid", stamp: str = "ts_created") -> DataFrame:
     """Rows per extract and joined rows for every instant any extract is stamped with.
 
-    ``stamps`` are the extracts as landed; ``counted`` says which of their
-    rows count for that extract; ``joined`` holds ``ts_created`` (an instant)
-    and ``joined_rows`` per key.  ``complete`` is true when every extract has rows.
+    ``counted`` says which rows count for an extract (all when absent).  One
+    pass over the stacked extracts counts, per (instant, guid), the rows of
+    each extract; the joined rows of an instant are the sum over non-NULL
+    guids of the product of those counts, so no join and no joined row is
+    ever built.  Both aggregations combine partially before shuffling.
+    ``complete`` is true when every extract has rows.
     """
+    names = list(extracts)
     tagged = None
-    for name, df in stamps.items():
-        part = df.select(parse_instant(stamp).alias("run_instant"), F.lit(name).alias("extract"),
-                         counted.get(name, F.lit(True)).alias("counted"))
+    for name, df in extracts.items():
+        is_counted = counted.get(name, F.lit(True))
+        part = df.select(parse_instant(stamp).alias("run_instant"), F.col(guid).alias("_guid"),
+                         *[(is_counted if other == name else F.lit(False)).cast("long").alias(f"_{other}")
+                           for other in names])
         tagged = part if tagged is None else tagged.unionByName(part)
-    per_run = (tagged.where(F.col("run_instant").isNotNull()).groupBy("run_instant")
-               .agg(*[F.count_if((F.col("extract") == name) & F.col("counted")).alias(f"{name}_rows")
-                      for name in stamps]))
-    wide = (joined.groupBy(F.col("ts_created").alias("run_instant"))
-            .agg(F.sum("joined_rows").alias("wide_rows")))
+    per_key = (tagged.where(F.col("run_instant").isNotNull()).groupBy("run_instant", "_guid")
+               .agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in names]))
+    product = None
+    for name in names:
+        product = F.col(f"_{name}") if product is None else product * F.col(f"_{name}")
+    per_run = (per_key.groupBy("run_instant")
+               .agg(*[F.sum(f"_{name}").cast("bigint").alias(f"{name}_rows") for name in names],
+                    F.sum(F.when(F.col("_guid").isNotNull(), product).otherwise(0)).cast("bigint")
+                    .alias("wide_rows")))
     complete = None
-    for name in stamps:
+    for name in names:
         cond = F.col(f"{name}_rows") > 0
         complete = cond if complete is None else complete & cond
-    return (per_run.join(wide, "run_instant", "left")
-            .select("run_instant", *[f"{name}_rows" for name in stamps],
-                    F.coalesce("wide_rows", F.lit(0)).cast("bigint").alias("wide_rows"),
-                    complete.alias("complete")))
+    return per_run.select("run_instant", *[f"{name}_rows" for name in names], "wide_rows",
+                          complete.alias("complete"))
 
 
 def audit_tables(spark: SparkSession, names: list[str], database: str | None = None) -> DataFrame:

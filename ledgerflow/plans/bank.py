@@ -25,7 +25,7 @@ from ledgerflow.operators.marts import (MART_COLUMNS, approx_amount_quantiles as
 from ledgerflow.operators.quality import audit_tables, run_completeness, snapshot_quality
 from ledgerflow.operators.snapshots import (EXTRACTS, all_run_rows, landed_account_lines,
                                             prepare_extract, run_rows)
-from ledgerflow.operators.wide import JOIN_KEYS, PART_COLUMNS, inner_join_all, pair_counts, wide_rows
+from ledgerflow.operators.wide import JOIN_KEYS, PART_COLUMNS, inner_join_all, wide_rows
 from ledgerflow.session import use_utc
 from ledgerflow.sources.files import csv_scan_raw
 from ledgerflow.sources.jdbc import Connection, Split, jdbc_scan
@@ -366,16 +366,17 @@ def snapshot_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every stamped instant: rows in each extract and in the wide join."""
+    """For every stamped instant: rows in each extract and in the wide join.
+
+    Account rows count only from landed ``*.csv`` lines without echoed
+    headers, though any account row's stamp names an instant.
+    """
     use_utc(spark)
     raw = {name: read_table(spark, base_dir, EXTRACTS[name][0])
            for name in ("person", "card", "address", "account")}
     landed = (F.col("file_name").endswith(".csv")
               & ~(F.col("guid").eqNullSafe("guid") & F.col("account").eqNullSafe("account")))
-    counted = {"account": landed}
-    staged = {n: staged_all_runs(spark, base_dir, n) for n in ("card", "person", "address", "account")}
-    joined = pair_counts(staged, JOIN_KEYS)
-    return run_completeness(raw, counted, joined)
+    return run_completeness(raw, {"account": landed})
 
 
 def table_audit(spark: SparkSession, base_dir: str, names: list[str] | None = None,
