@@ -51,7 +51,11 @@ def with_utc_parts(df: DataFrame, ts: str = "ts_created") -> DataFrame:
 def wide_rows(card: DataFrame, person: DataFrame, address: DataFrame, account: DataFrame,
               rows_per_task: int = ROWS_PER_TASK,
               sketch_frames: list[DataFrame] | None = None) -> DataFrame:
-    """Wide rows of staged extracts: card, person, address and account joined on guid and run."""
+    """Wide rows of staged extracts: card, person, address and account joined on guid and run.
+
+    Building the plan runs one small sketch job to find hot customers; the
+    join itself runs when the result is used.
+    """
     joined = inner_join_all([card, person, address, account], JOIN_KEYS, rows_per_task, sketch_frames)
     return with_utc_parts(joined.select(*WIDE_COLUMNS))
 
