@@ -14,43 +14,36 @@ def snapshot_quality(extracts: dict[str, DataFrame], guid: str = "guid",
 
     A guid is unmatched when some other extract has no row for it among rows
     whose stamps denote the same instant (always, when the stamp does not
-    parse).  Presence is a bit mask per (instant, guid), found with a window
-    whose groups hold at most one row per extract and stamp text.
+    parse).  Each extract goes through one chain of aggregations: whole rows
+    (copies collapse before the shuffle), then one row per stamp text and
+    guid.  Presence in the extracts is a bit mask per (instant, guid), found
+    with a window whose groups hold at most one row per extract and stamp
+    text; a last aggregate per extract and stamp gives the report.
     """
     names = list(extracts)
     all_bits = (1 << len(names)) - 1
-    counts, guids = [], []
+    per_guid = None
     for i, name in enumerate(names):
         df = extracts[name]
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-        counts.append(
-            whole.groupBy(stamp).agg(
-                F.sum("copies").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.coalesce(F.sum(F.when(F.col(guid).isNull(), F.col("copies"))), F.lit(0)).cast("bigint")
-                .alias("null_guids"))
-            .select(F.lit(name).alias("table_name"), "*"))
-        guids.append(df.where(F.col(guid).isNotNull()).select(stamp, guid).distinct()
-                     .select(F.lit(name).alias("table_name"), stamp, guid, F.lit(1 << i).alias("bit")))
-    count_rows = counts[0]
-    for df in counts[1:]:
-        count_rows = count_rows.unionByName(df)
-    guid_rows = guids[0]
-    for df in guids[1:]:
-        guid_rows = guid_rows.unionByName(df)
+        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        part = (whole.groupBy(stamp, guid)
+                .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+                .select(F.lit(name).alias("table_name"), stamp, F.col(guid).alias("_guid"),
+                        "_rows", "_distinct", F.lit(1 << i).alias("_bit")))
+        per_guid = part if per_guid is None else per_guid.unionByName(part)
     instant = parse_instant(stamp)
-    present = F.bit_or("bit").over(Window.partitionBy(instant, F.col(guid)))
-    matched = guid_rows.select("table_name", stamp, instant.isNotNull().alias("parsed"),
-                               present.alias("mask"))
-    guid_stats = (matched.groupBy("table_name", stamp)
-                  .agg(F.count(F.lit(1)).alias("distinct_guids"),
-                       F.count_if(~F.col("parsed") | (F.col("mask") != all_bits)).alias("unmatched_guids")))
-    return (count_rows.join(guid_stats, ["table_name", stamp], "left")
-            .select("table_name", stamp, parse_instant(stamp).alias("run_instant"), "rows",
-                    "distinct_rows",
-                    F.coalesce("distinct_guids", F.lit(0)).cast("bigint").alias("distinct_guids"),
-                    F.coalesce("unmatched_guids", F.lit(0)).cast("bigint").alias("unmatched_guids"),
-                    "null_guids"))
+    present = F.bit_or("_bit").over(Window.partitionBy(instant, F.col("_guid")))
+    marked = per_guid.select("table_name", stamp, "_guid", "_rows", "_distinct",
+                             instant.alias("run_instant"), present.alias("_mask"))
+    known = F.col("_guid").isNotNull()
+    unmatched = known & (F.col("run_instant").isNull() | (F.col("_mask") != all_bits))
+    return (marked.groupBy("table_name", stamp, "run_instant")
+            .agg(F.sum("_rows").cast("bigint").alias("rows"),
+                 F.sum("_distinct").cast("bigint").alias("distinct_rows"),
+                 F.count_if(known).alias("distinct_guids"),
+                 F.count_if(unmatched).alias("unmatched_guids"),
+                 F.coalesce(F.sum(F.when(~known, F.col("_rows"))), F.lit(0)).cast("bigint")
+                 .alias("null_guids")))
 
 
 def run_completeness(extracts: dict[str, DataFrame], counted: dict[str, Column],
