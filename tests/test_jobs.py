@@ -184,3 +184,19 @@ def test_command_line_reads_numbers(spark, odd, scratch):
     main(["numbers.kth_from_end", odd, "--param", "k=1", "--output", out])
     last = numbers.sequence_parse(spark, odd).orderBy(F.desc("pos")).first()
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [tuple(last)]
+
+
+def test_default_lake_lives_under_the_shared_checkpoint_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    a, b = Lake.for_session(spark), Lake.for_session(spark)
+    assert a.root.startswith(shared.rstrip("/") + "/ledgerflow/") and a.root != b.root
+
+
+def test_table_audit_writes_one_count_line_per_existing_table(spark, sf001, scratch):
+    lake = Lake(spark, scratch, database="ledgerflow_audit_job_" + os.path.basename(scratch).replace("-", "_"))
+    report = {r["table_name"]: r for r in bank.table_audit(spark, sf001, lake=lake).collect()}
+    assert report["missing_table"]["table_exists"] is False and report["missing_table"]["row_count"] is None
+    lines = spark.read.text(lake.path("audit_counts")).collect()
+    got = {r["table_name"]: int(r["value"]) for r in lines}
+    assert got == {name: r["row_count"] for name, r in report.items() if r["table_exists"]}
+    assert got["person"] == spark.read.parquet(os.path.join(sf001, "person.parquet")).count()
