@@ -200,3 +200,12 @@ def test_table_audit_writes_one_count_line_per_existing_table(spark, sf001, scra
     got = {r["table_name"]: int(r["value"]) for r in lines}
     assert got == {name: r["row_count"] for name, r in report.items() if r["table_exists"]}
     assert got["person"] == spark.read.parquet(os.path.join(sf001, "person.parquet")).count()
+
+
+def test_empty_run_publishes_an_empty_table(spark, sf001, scratch):
+    db = "ledgerflow_empty_" + os.path.basename(scratch).replace("-", "_")
+    lake = Lake(spark, scratch, database=db)
+    mart, published = bank.run_schedule(spark, sf001, "2026-03-03T00:00:00+00:00", lake)  # no account lines
+    assert mart.count() == 0 and published.count() == 0
+    assert spark.catalog.tableExists(f"{db}.datamart_20260303_UTC00")
+    assert published.columns == ["table_name", "category", "weight", "mans_weight"]
