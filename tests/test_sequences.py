@@ -99,3 +99,14 @@ def test_text_file_source_keeps_positions_across_splits(spark, scratch):
     expected = [v for t in texts for v in brute_force(t)]
     assert [v for _, v in got] == expected
     assert [p for p, _ in got] == list(range(1, len(expected) + 1))
+
+
+def test_text_file_source_with_blank_and_empty_files(spark, scratch):
+    import os
+    from ledgerflow.operators.sequences import file_values
+    texts = ["", " ;\n; ", "5", ";;6;\n"]  # arrays made up for the test
+    for i, t in enumerate(texts):
+        with open(os.path.join(scratch, f"part-{i}.txt"), "w", encoding="utf-8") as f:
+            f.write(t)
+    got = [tuple(r) for r in file_values(spark, scratch, blocks=2).orderBy("pos").collect()]
+    assert got == [(1, 5), (2, 6)]
