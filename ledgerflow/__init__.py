@@ -13,6 +13,8 @@ Layout:
 * ``sources``    - readers, writers and the lake of written tables
 * ``plans``      - end-to-end jobs taking ``(spark, base_dir, ...)``
 * ``streaming``  - Structured Streaming jobs
+
+``python -m ledgerflow <module>.<function> <base_dir>`` runs one job.
 """
 
 __version__ = "0.1.0"
