@@ -2,12 +2,15 @@
 
 Every table is a Parquet dataset under one root.  On a cluster the root must
 be shared storage; by default it is a fresh folder under the session's
-``spark.checkpoint.dir`` (or, when that is unset, the warehouse directory),
-so each job run that names no lake writes apart from every other.
+``spark.checkpoint.dir``, so each job run that names no lake writes apart from
+every other.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -15,22 +18,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+@functools.cache
+def _local_folder() -> str:
+    """One scratch folder per process, for sessions whose tasks run inside that process."""
+    return tempfile.mkdtemp(prefix="ledgerflow-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors see: ``spark.checkpoint.dir``.
+
+    Only a local session, whose tasks share the driver's disk, may do without
+    the setting and gets a new temporary folder.  On a cluster its absence is an error.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return _local_folder()
+    raise ValueError("no shared folder: set spark.checkpoint.dir to storage that the driver and "
+                     "all executors reach, or name the lake's root")
+
+
 class Lake:
     """A root folder of Parquet tables and the catalog database that names them."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        # Each root has its own catalog database, so lakes never repoint each other's tables.
+        self.database = database or f"ledgerflow_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
 
     @classmethod
     def for_session(cls, spark: SparkSession, root: str | None = None) -> "Lake":
         """The given root, or a new run folder under the session's shared folder."""
         if root is not None:
             return cls(spark, root)
-        base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-        run_id = uuid.uuid4().hex[:16]
-        return cls(spark, f"{base.rstrip('/')}/ledgerflow/{run_id}", database=f"ledgerflow_{run_id}")
+        return cls(spark, f"{shared_folder(spark)}/ledgerflow/{uuid.uuid4().hex[:16]}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,8 +121,6 @@ class Lake:
 
     def catalog_database(self) -> str:
         """The catalog database of this lake, created on first use."""
-        if self.database is None:
-            self.database = "ledgerflow"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{self.path('_catalog')}'")
         return self.database
