@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.decontaminate import contaminated
 from ledgerflow.llm.language import identify_language, train_language_model
+from ledgerflow.llm.licences import find_licences, known_licences
 from ledgerflow.llm.minhash import near_duplicates
+from ledgerflow.llm.secrets import KINDS, RANDOM, find_secrets, labelled_strings, span_list, train_ratios
 from ledgerflow.llm.sharding import shuffled_shards, text_bytes
+from ledgerflow.llm.warc import read_archives, write_archives
 from ledgerflow.sources.lake import Lake
 from ledgerflow.sources.tables import read_table
 
@@ -38,3 +42,32 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group of every document: at least 85 % of three-word shingles in common."""
     return near_duplicates(read_table(spark, base_dir, "documents"), Lake.for_session(spark), size=3, percent=85)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back and report each record."""
+    archives = write_archives(read_table(spark, base_dir, "pages"), Lake.for_session(spark))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of secrets in every document: counts and digest of the patterns' own, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs, train_ratios(labelled_strings(docs)))
+    base = F.filter("secrets", lambda s: s["kind"] != RANDOM)
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in KINDS if kind != RANDOM]
+    return found.select("doc_id", *counts, F.sha2(span_list(base).cast("binary"), 256).alias("base_sha256"),
+                        span_list(F.col("secrets")).alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items' ids and the largest part held."""
+    return contaminated(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"),
+                        Lake.for_session(spark))
+
+
+def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that are a known licence text or hold a licence notice, with the licences found."""
+    return find_licences(read_table(spark, base_dir, "documents"), known_licences(spark))
