@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bpe import decode, read_ranks, tokenized
 from ledgerflow.llm.decontaminate import contaminated
 from ledgerflow.llm.language import identify_language, train_language_model
 from ledgerflow.llm.licences import find_licences, known_licences
 from ledgerflow.llm.minhash import near_duplicates
+from ledgerflow.llm.passages import repeated_passages
 from ledgerflow.llm.secrets import KINDS, RANDOM, find_secrets, labelled_strings, span_list, train_ratios
 from ledgerflow.llm.sharding import shuffled_shards, text_bytes
+from ledgerflow.llm.vectors import near_vectors
 from ledgerflow.llm.warc import read_archives, write_archives
 from ledgerflow.sources.lake import Lake
 from ledgerflow.sources.tables import read_table
@@ -71,3 +76,31 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that are a known licence text or hold a licence notice, with the licences found."""
     return find_licences(read_table(spark, base_dir, "documents"), known_licences(spark))
+
+
+def vocabulary(spark: SparkSession, folder: str | None = None) -> dict[bytes, int]:
+    """The multilingual byte-level vocabulary in ``folder`` (default: environment variable TOKENIZER_DIR)."""
+    return read_ranks(spark, f"file://{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+
+
+def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the bytes they decode to."""
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return tokenized(docs.select("doc_id", "text"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-level BPE encoding of every document, decoded again."""
+    return token_digests(read_table(spark, base_dir, "documents"), vocabulary(spark))
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents have in common with an earlier one."""
+    return repeated_passages(read_table(spark, base_dir, "documents"), Lake.for_session(spark))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and group of every embedding: vectors with a cosine of at least 0.9 are linked."""
+    return near_vectors(read_table(spark, base_dir, "embeddings"), Lake.for_session(spark))

@@ -109,6 +109,8 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
 def smallest_reachable(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row reachable from it."""
     first = np.arange(len(linked))
+    if not len(linked):
+        return first
     linked = linked | np.eye(len(linked), dtype=bool)
     while True:
         reached = np.where(linked, first[None, :], len(linked)).min(axis=1)
