@@ -13,8 +13,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ISO-8601 date-time with seconds, optional fraction and a mandatory offset.
-ISO_INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+# An ISO-8601 date-time with optional seconds and fraction, and a mandatory offset: Z, +hh, +hhmm or +hh:mm.
+ISO_INSTANT_PATTERN = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(?:(Z)|([+-]\d{2})(?::?(\d{2}))?)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,7 +24,11 @@ def _col(c: str | Column) -> Column:
 def parse_instant(stamp: str | Column) -> Column:
     """Stamp text read as an ISO-8601 instant with its offset; NULL if it does not parse."""
     c = _col(stamp)
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+    part = lambda group, default: F.when(F.regexp_extract(c, ISO_INSTANT_PATTERN, group) == "", default).otherwise(
+        F.regexp_extract(c, ISO_INSTANT_PATTERN, group))
+    full = c.rlike(r":\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z") & c.rlike(r"T\d{2}:\d{2}:\d{2}")
+    spelled_out = F.concat(part(1, ""), part(2, ":00"), part(4, "+00"), F.lit(":"), part(5, "00"))
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.when(full, c).otherwise(spelled_out).try_cast("timestamp"))
 
 
 def to_utc(run: str | datetime) -> datetime:
@@ -38,9 +42,7 @@ def to_utc(run: str | datetime) -> datetime:
 
 def instant_literal(run: str | datetime) -> Column:
     """A timestamp literal for the instant, built from epoch microseconds."""
-    utc = to_utc(run)
-    micros = (utc - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(instant_micros(run)))
 
 
 def stamp_prefilter(stamp: str | Column, run: str | datetime) -> Column:
@@ -76,6 +78,11 @@ def utc_parts(ts: str | Column) -> dict[str, Column]:
     }
 
 
+def instant_micros(run: str | datetime) -> int:
+    """Microseconds from 1970 to the instant."""
+    return (to_utc(run) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
+
 def utc_partition_values(run: str | datetime) -> dict[str, int]:
     """The ``year, month, day, hour`` partition values of a run, computed in Python."""
     utc = to_utc(run)

@@ -23,7 +23,7 @@ RUN_KEYS = PART_COLUMNS + ["ts_created"]
 
 def _shares(counted: DataFrame, unit: str, extra: list[str]) -> DataFrame:
     run_total = F.sum(unit).over(Window.partitionBy(*RUN_KEYS))
-    return counted.select(*PART_COLUMNS, "category", *extra,
+    return counted.select(*RUN_KEYS, "category", *extra,
                           whole_percent(unit, run_total).alias("weight"),
                           whole_percent("flagged", unit).alias("mans_weight"))
 

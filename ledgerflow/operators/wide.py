@@ -11,6 +11,9 @@ from ledgerflow.operators.skew import ROWS_PER_TASK, skew_safe_inner_join
 WIDE_COLUMNS = ["guid", "card_id", "amount", "gender", "age", "province", "zip", "account",
                 "ts_created"]
 PART_COLUMNS = ["year", "month", "day", "hour"]
+# Stored tables have one folder more below the hour, so runs of the same hour never share one:
+# the run instant in microseconds.
+STORED_PARTS = [*PART_COLUMNS, "run"]
 JOIN_KEYS = ["guid", "ts_created"]
 
 

@@ -15,17 +15,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from ledgerflow.functions.bands import contiguous_band, gap_band
-from ledgerflow.functions.instants import instant_literal, table_suffix, utc_partition_values
+from ledgerflow.functions.instants import (instant_literal, instant_micros, stamped_at, table_suffix,
+                                            utc_partition_values)
 from ledgerflow.operators.marts import (MART_COLUMNS, approx_amount_quantiles as _quantiles,
                                         approx_distinct_clients as _distinct_clients,
                                         band_shares, client_band_shares)
 from ledgerflow.operators.quality import audit_tables, run_completeness, snapshot_quality
 from ledgerflow.operators.snapshots import (EXTRACTS, all_run_rows, landed_account_lines,
                                             prepare_extract, run_rows)
-from ledgerflow.operators.wide import JOIN_KEYS, PART_COLUMNS, inner_join_all, wide_rows
+from ledgerflow.operators.wide import JOIN_KEYS, PART_COLUMNS, STORED_PARTS, inner_join_all, wide_rows
 from ledgerflow.session import use_utc
 from ledgerflow.sources.files import csv_scan_raw
 from ledgerflow.sources.jdbc import Connection, Split, jdbc_scan
@@ -48,7 +50,13 @@ MART_SCHEMA = StructType([StructField("year", IntegerType()), StructField("month
                           StructField("category", StringType()), StructField("weight", DoubleType()),
                           StructField("mans_weight", DoubleType())])
 # As stored: data columns first, then the partition columns.
-MART_STORED_SCHEMA = StructType(MART_SCHEMA.fields[4:] + MART_SCHEMA.fields[:4])
+STORED_PARTS_SCHEMA = StructType(MART_SCHEMA.fields[:4] + [StructField("run", LongType())])
+MART_STORED_SCHEMA = StructType(MART_SCHEMA.fields[4:] + STORED_PARTS_SCHEMA.fields)
+HISTORY_SCHEMA = StructType([
+    StructField("guid", StringType()), StructField("card_id", LongType()), StructField("amount", DecimalType(14, 2)),
+    StructField("gender", StringType()), StructField("age", IntegerType()), StructField("province", StringType()),
+    StructField("zip", StringType()), StructField("account", StringType()), StructField("ts_created", TimestampType()),
+    *STORED_PARTS_SCHEMA.fields])
 SEGMENT_COLUMNS = ["guid", "card_id", "amount", "gender", "age", "province", "zip"]
 # Source tables of all jobs, as audited by default, plus one name that is never created.
 AUDIT_TABLES = ["person", "card", "person_adress", "account", "songs", "artists", "people",
@@ -80,16 +88,17 @@ def staged_all_runs(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return all_run_rows(source, columns)
 
 
-def _raw_sources(spark: SparkSession, base_dir: str) -> list[DataFrame]:
-    """The four source tables in join order, for finding hot customers by ``guid`` alone."""
-    return [read_table(spark, base_dir, EXTRACTS[n][0]) for n in ("card", "person", "address", "account")]
+def _raw_sources(spark: SparkSession, base_dir: str, run: str | datetime | None = None) -> list[DataFrame]:
+    """The source tables in join order, or one run's rows of them, for finding hot customers by ``guid``."""
+    tables = [read_table(spark, base_dir, EXTRACTS[n][0]) for n in ("card", "person", "address", "account")]
+    return tables if run is None else [t.where(stamped_at("ts_created", run)) for t in tables]
 
 
 def run_wide(spark: SparkSession, base_dir: str, run: str | datetime) -> DataFrame:
     """A run's wide rows computed from the extracts (a plan; nothing is written)."""
     s = {n: staged_run(spark, base_dir, n, run) for n in ("card", "person", "address", "account")}
     return wide_rows(s["card"], s["person"], s["address"], s["account"],
-                     sketch_frames=_raw_sources(spark, base_dir))
+                     sketch_frames=_raw_sources(spark, base_dir, run))
 
 
 def all_runs_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,10 +178,20 @@ def ingest_jdbc(spark: SparkSession, conn: Connection, table: str, name: str,
 
 # --- wide history --------------------------------------------------------------
 
+def run_folder(run: str | datetime) -> dict[str, int]:
+    """Partition values of a run's own folder: its UTC hour and, below it, its instant."""
+    return utc_partition_values(run) | {"run": instant_micros(run)}
+
+
+def with_run(rows: DataFrame) -> DataFrame:
+    """Add ``run``, the partition value that keeps runs of one hour apart."""
+    return rows.withColumn("run", F.unix_micros("ts_created"))
+
+
 def _history_run(lake: Lake, run: str | datetime, schema) -> DataFrame:
     if not lake.exists(HISTORY):
         return lake.spark.createDataFrame([], schema)
-    parts = utc_partition_values(run)
+    parts = run_folder(run)
     h = lake.read(HISTORY, schema)
     cond = F.col("ts_created") == instant_literal(run)
     for column, value in parts.items():
@@ -183,11 +202,11 @@ def _history_run(lake: Lake, run: str | datetime, schema) -> DataFrame:
 def extend_history(lake: Lake, staged: dict[str, DataFrame], run: str | datetime) -> DataFrame:
     """Replace the run's partition of the wide history with the join of its staged extracts.
 
-    Only the run's hour folder is rewritten, so a rerun replaces exactly the
-    run's rows, even when the run now has none.
+    Only the run's own folder is rewritten, so a rerun replaces exactly the
+    run's rows, even when the run now has none or another ran in the same hour.
     """
     wide = wide_rows(staged["card"], staged["person"], staged["address"], staged["account"])
-    lake.replace_partition(wide, HISTORY, utc_partition_values(run))
+    lake.replace_partition(wide, HISTORY, run_folder(run))
     return _history_run(lake, run, wide.schema)
 
 
@@ -201,7 +220,7 @@ def wide_history(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN,
 
 def build_history(spark: SparkSession, base_dir: str, lake: Lake) -> None:
     """Write the wide history of every stored run in one job (one join for all runs)."""
-    lake.replace_partitions(all_runs_wide(spark, base_dir), HISTORY, PART_COLUMNS)
+    lake.replace_partitions(with_run(all_runs_wide(spark, base_dir)), HISTORY, STORED_PARTS)
 
 
 # --- marts ---------------------------------------------------------------------
@@ -212,12 +231,28 @@ def _hour_key(parts: dict[str, int] | None = None) -> F.Column:
     return F.lit(parts["year"] * 1000000 + parts["month"] * 10000 + parts["day"] * 100 + parts["hour"])
 
 
+def _in_range(first: str | datetime, last: str | datetime) -> F.Column:
+    """Partition filter for the runs from ``first`` to ``last``, both included."""
+    hours = _hour_key().between(_hour_key(utc_partition_values(first)), _hour_key(utc_partition_values(last)))
+    return hours & F.col("run").between(instant_micros(first), instant_micros(last))
+
+
 def _read_mart(lake: Lake, first: str | datetime, last: str | datetime) -> DataFrame:
     if not lake.exists(MART):
         return lake.spark.createDataFrame([], MART_SCHEMA)
-    key = _hour_key()
-    lo, hi = _hour_key(utc_partition_values(first)), _hour_key(utc_partition_values(last))
-    return lake.read(MART, MART_STORED_SCHEMA).where(key.between(lo, hi)).select(*MART_COLUMNS)
+    return lake.read(MART, MART_STORED_SCHEMA).where(_in_range(first, last)).select(*MART_COLUMNS)
+
+
+def clear_marts_without_history(lake: Lake, in_range: F.Column | None = None) -> None:
+    """Empty the stored marts of runs that have no rows in the wide history (any more)."""
+    if not lake.exists(MART):
+        return
+    chosen = F.lit(True) if in_range is None else in_range
+    stored, alive = (lake.read(name, schema).where(chosen).select(*STORED_PARTS).distinct()
+                     for name, schema in ((MART, MART_STORED_SCHEMA), (HISTORY, HISTORY_SCHEMA)))
+    nothing = lake.spark.createDataFrame([], MART_STORED_SCHEMA)
+    for gone in stored.subtract(alive).collect():  # a few runs: one every two hours
+        lake.replace_partition(nothing, MART, gone.asDict())
 
 
 def store_mart(lake: Lake, wide: DataFrame, first: str | datetime,
@@ -227,11 +262,11 @@ def store_mart(lake: Lake, wide: DataFrame, first: str | datetime,
     For one run (``last`` not given) exactly that run's partition is
     replaced, also with no rows; for a range, the partitions of the runs found.
     """
-    mart = band_shares(wide).select(*MART_COLUMNS)
+    mart = with_run(band_shares(wide)).select(*MART_COLUMNS, "run")
     if last is None:
-        lake.replace_partition(mart, MART, utc_partition_values(first))
+        lake.replace_partition(mart, MART, run_folder(first))
     else:
-        lake.replace_partitions(mart, MART, PART_COLUMNS)
+        lake.replace_partitions(mart, MART, STORED_PARTS)
     return _read_mart(lake, first, last or first)
 
 
@@ -283,19 +318,16 @@ def scheduled_mart_run(spark: SparkSession, base_dir: str, run: str = DEFAULT_RU
 
 
 def backfill_marts(lake: Lake, start: str | datetime, end: str | datetime,
-                   history_schema: StructType | None = None) -> DataFrame:
+                   history_schema: StructType = HISTORY_SCHEMA) -> DataFrame:
     """Marts of every run stored in history between two instants, inclusive.
 
-    Partition filters on the hour columns prune the history to the range;
-    only the mart partitions of runs found there are replaced.
+    Partition filters prune the history to the range; marts of runs in range that
+    have no history are emptied, and all others outside it stay as they are.
     """
     if not lake.exists(HISTORY):
         return _read_mart(lake, start, end)
-    lo, hi = instant_literal(start), instant_literal(end)
-    key = _hour_key()
-    in_range = (key.between(_hour_key(utc_partition_values(start)), _hour_key(utc_partition_values(end)))
-                & F.col("ts_created").between(lo, hi))
-    return store_mart(lake, lake.read(HISTORY, history_schema).where(in_range), start, end)
+    clear_marts_without_history(lake, _in_range(start, end))
+    return store_mart(lake, lake.read(HISTORY, history_schema).where(_in_range(start, end)), start, end)
 
 
 def mart_backfill(spark: SparkSession, base_dir: str, start: str = DEFAULT_START,
@@ -305,7 +337,7 @@ def mart_backfill(spark: SparkSession, base_dir: str, start: str = DEFAULT_START
     lk = _lake(spark, lake)
     if not lk.exists(HISTORY):
         build_history(spark, base_dir, lk)
-    return backfill_marts(lk, start, end, all_runs_wide(spark, base_dir).schema)
+    return backfill_marts(lk, start, end)
 
 
 def segment_predicate() -> F.Column:

@@ -50,8 +50,8 @@ def popular_artist_duration(spark: SparkSession, base_dir: str, strategy: str =
 
 
 def popular_artist_duration_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The popular-artist totals joined row by row with a forced sort-merge join."""
-    return popular_artist_duration(spark, base_dir, strategy="merge", preaggregate=False)
+    """The popular-artist totals with a forced sort-merge join, songs summed per name before it."""
+    return popular_artist_duration(spark, base_dir, strategy="merge")
 
 
 def popular_artist_duration_broadcast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,16 +79,21 @@ def top_artist_frequencies(spark: SparkSession, base_dir: str, k: int = TOP_ARTI
     return top_k_counts(songs, "artist_name", k, count_name="songs", rank_name="rank")
 
 
-def skew_safe_key_count(spark: SparkSession, base_dir: str, salts: int = 16) -> DataFrame:
-    """Exact chart rows per artist name, counted with salted two-stage aggregation."""
+def skew_safe_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact chart rows per artist name; each task counts its own rows first, so a hot name is no burden."""
     songs = read_table(spark, base_dir, "songs").select("artist_name")
-    return salted_count(songs, "artist_name", salts, out="songs")
+    return songs.groupBy("artist_name").agg(F.count(F.lit(1)).alias("songs"))
 
 
 def plain_key_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chart rows per artist name with a plain one-stage count, to set against the salted count."""
+    """The same count, as the plain side of the comparison with ``salted_key_count``."""
+    return skew_safe_key_count(spark, base_dir)
+
+
+def salted_key_count(spark: SparkSession, base_dir: str, salts: int = 16) -> DataFrame:
+    """The same count by salted two-stage aggregation, to compare with the plain count."""
     songs = read_table(spark, base_dir, "songs").select("artist_name")
-    return songs.groupBy("artist_name").agg(F.count(F.lit(1)).alias("songs"))
+    return salted_count(songs, "artist_name", salts, out="songs")
 
 
 def song_name_id_label(spark: SparkSession, base_dir: str) -> DataFrame:

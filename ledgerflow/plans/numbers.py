@@ -7,9 +7,8 @@ text, not the values' order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerflow.operators.sequences import delimited_values, numbered_values, value_stats
+from ledgerflow.operators.sequences import delimited_values, numbered_values, value_from_end, value_stats
 from ledgerflow.sources.tables import read_table
 
 # Position counted from the end that the k-th-from-end report returns by default.
@@ -31,9 +30,7 @@ def sequence_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kth_from_end(spark: SparkSession, base_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The value at position ``n - k + 1``; no row when ``k`` is outside ``1..n``."""
-    numbered = numbered_values(_chunks(spark, base_dir), blocks=_blocks(spark))
-    n = numbered.select(F.max("pos")).scalar()
-    return numbered.where(F.col("pos") == n - F.lit(k) + 1)
+    return value_from_end(_chunks(spark, base_dir), k, blocks=_blocks(spark))
 
 
 def array_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, in a ``value`` column."""
-    return spark.read.text(path)
+    """One row per line, in a ``value`` column; only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def text_sink(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:

@@ -27,11 +27,11 @@ def register_source_tables(spark: SparkSession, base_dir: str, names: list[str],
                            database: str) -> None:
     """Expose source tables in the catalog as external tables over their files.
 
-    Nothing is copied; each catalog entry points at ``<name>.parquet``.
+    Nothing is copied; each catalog entry points at ``<name>.parquet``.  An entry of
+    that name for another folder's table is replaced; its files stay.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in names:
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            continue
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.catalog.createTable(f"{database}.{name}", path=table_path(base_dir, name),
                                   source="parquet")

@@ -16,7 +16,7 @@ from ledgerflow.operators.snapshots import landed_account_lines
 from ledgerflow.operators.wide import PART_COLUMNS
 from ledgerflow.session import use_utc
 from ledgerflow.sources.lake import Lake
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, table_path
 
 ACCOUNT_HISTORY = "account_history"
 LANDED_COLUMNS = ["guid", "account", "file_name", "ts_created"]
@@ -31,7 +31,7 @@ def stamped_account_lines(lines: DataFrame) -> DataFrame:
 
 
 def land_account_stream(spark: SparkSession, landing_dir: str, schema: StructType, lake: Lake,
-                        file_glob: str, max_files_per_trigger: int = 1000,
+                        file_glob: str = "*", max_files_per_trigger: int = 1000,
                         source_format: str = "parquet") -> DataFrame:
     """Run the landing stream over everything available now; return the history read back."""
     lines = (spark.readStream.format(source_format).schema(schema)
@@ -48,10 +48,10 @@ def land_account_stream(spark: SparkSession, landing_dir: str, schema: StructTyp
     return spark.read.schema(out.schema).parquet(lake.path(ACCOUNT_HISTORY)).select(*LANDED_COLUMNS)
 
 
-def account_landing_stream(spark: SparkSession, base_dir: str, lake: Lake | str | None = None,
-                           file_glob: str = "account.parquet") -> DataFrame:
-    """Land the account lines of the landing folder as a stream; the landed rows."""
+def account_landing_stream(spark: SparkSession, base_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Land the account lines as a stream, from one file or a folder of part files; the landed rows."""
     use_utc(spark)
     lk = lake if isinstance(lake, Lake) else Lake.for_session(spark, lake)
     schema = read_table(spark, base_dir, "account").schema
-    return land_account_stream(spark, base_dir, schema, lk, file_glob)
+    # As a pattern, the table's path matches a single file as well as a folder.
+    return land_account_stream(spark, table_path(base_dir, "account").removesuffix("t") + "[t]", schema, lk)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.marts import MART_COLUMNS, band_shares
-from ledgerflow.operators.wide import PART_COLUMNS
-from ledgerflow.plans.bank import (HISTORY, MART, MART_SCHEMA, MART_STORED_SCHEMA, all_runs_wide,
-                                   build_history)
+from ledgerflow.operators.wide import STORED_PARTS
+from ledgerflow.plans.bank import (HISTORY, HISTORY_SCHEMA, MART, MART_SCHEMA, MART_STORED_SCHEMA, build_history,
+                                   clear_marts_without_history, with_run)
 from ledgerflow.session import use_utc
 from ledgerflow.sources.lake import Lake
 
@@ -28,18 +28,18 @@ def refresh_touched_marts(lake: Lake, batch: DataFrame, schema: StructType) -> N
     stream bounds, so they are broadcast; the semi join on partition columns
     lets dynamic partition pruning read only those hours of history.
     """
-    touched = batch.select(*PART_COLUMNS).distinct()
-    history = lake.read(HISTORY, schema).join(F.broadcast(touched), PART_COLUMNS, "left_semi")
-    lake.replace_partitions(band_shares(history).select(*MART_COLUMNS), MART, PART_COLUMNS)
+    touched = batch.select(*STORED_PARTS).distinct()
+    history = lake.read(HISTORY, schema).join(F.broadcast(touched), STORED_PARTS, "left_semi")
+    marts = with_run(band_shares(history))
+    lake.replace_partitions(marts.select(*MART_COLUMNS, "run"), MART, STORED_PARTS)
 
 
-def refresh_marts_stream(spark: SparkSession, lake: Lake, schema: StructType | None = None,
+def refresh_marts_stream(spark: SparkSession, lake: Lake, schema: StructType = HISTORY_SCHEMA,
                          max_files_per_trigger: int = 1000) -> None:
     """Process all history files that arrived since the last run, then stop.
 
-    ``schema`` is the history's schema; without it, it is read from the files.
+    A run whose history was emptied sends no rows; its mart is emptied afterwards.
     """
-    schema = schema or lake.read(HISTORY).schema
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(lake.path(HISTORY)))
@@ -49,6 +49,7 @@ def refresh_marts_stream(spark: SparkSession, lake: Lake, schema: StructType | N
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    clear_marts_without_history(lake)
 
 
 def mart_incremental(spark: SparkSession, base_dir: str, lake: Lake | str | None = None) -> DataFrame:
@@ -59,10 +60,9 @@ def mart_incremental(spark: SparkSession, base_dir: str, lake: Lake | str | None
     """
     use_utc(spark)
     lk = lake if isinstance(lake, Lake) else Lake.for_session(spark, lake)
-    schema = all_runs_wide(spark, base_dir).schema
     if not lk.exists(HISTORY):
         build_history(spark, base_dir, lk)
-    refresh_marts_stream(spark, lk, schema)
+    refresh_marts_stream(spark, lk)
     if not lk.exists(MART):
         return spark.createDataFrame([], MART_SCHEMA)
     return lk.read(MART, MART_STORED_SCHEMA).select(*MART_COLUMNS)

@@ -7,7 +7,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.instants import instant_micros
 from ledgerflow.operators.marts import MART_COLUMNS, band_shares
+from ledgerflow.operators.wide import STORED_PARTS
 from ledgerflow.operators.quality import audit_tables
 from ledgerflow.plans import bank, numbers, people
 from ledgerflow.sources.lake import Lake
@@ -39,7 +41,7 @@ def test_scheduled_run_reruns_change_nothing(spark, sf001, scratch):
 
 
 def test_backfill_equals_incremental_refresh_with_pieces(spark, sf001, scratch):
-    whole = bank.all_runs_wide(spark, sf001)
+    whole = bank.with_run(bank.all_runs_wide(spark, sf001))
     expected = _rows(band_shares(whole).select(*MART_COLUMNS))
     backfill = Lake(spark, os.path.join(scratch, "backfill"))
     assert _rows(bank.mart_backfill(spark, sf001, lake=backfill)) == expected
@@ -47,12 +49,12 @@ def test_backfill_equals_incremental_refresh_with_pieces(spark, sf001, scratch):
     stream = Lake(spark, os.path.join(scratch, "stream"))
     is_early = F.col("hour").between(6, 13) & (F.col("day") == 2)
     early, late = whole.where(is_early), whole.where(~is_early)
-    stream.append(early, bank.HISTORY, ["year", "month", "day", "hour"])
+    stream.append(early, bank.HISTORY, STORED_PARTS)
     refresh_marts_stream(spark, stream)
     # the remaining runs arrive in two pieces each, with a restart in between
-    stream.append(late.where(F.col("card_id") % 2 == 0), bank.HISTORY, ["year", "month", "day", "hour"])
+    stream.append(late.where(F.col("card_id") % 2 == 0), bank.HISTORY, STORED_PARTS)
     refresh_marts_stream(spark, stream)
-    stream.append(late.where(F.col("card_id") % 2 == 1), bank.HISTORY, ["year", "month", "day", "hour"])
+    stream.append(late.where(F.col("card_id") % 2 == 1), bank.HISTORY, STORED_PARTS)
     refresh_marts_stream(spark, stream)
     refresh_marts_stream(spark, stream)  # nothing new: nothing changes
     assert _rows(stream.read(bank.MART).select(*MART_COLUMNS)) == expected
@@ -150,7 +152,8 @@ def test_history_layout_is_one_folder_per_run_hour(spark, sf001, scratch):
         if parquet:
             hours.append(os.path.relpath(root, lake.path(bank.HISTORY)))
             files += len(parquet)
-    assert sorted(hours) == ["year=2026/month=3/day=2/hour=16", "year=2026/month=3/day=2/hour=6"]
+    assert sorted(hours) == [f"year=2026/month=3/day=2/hour={hour}/run={instant_micros(run)}"
+                             for hour, run in ((16, T2), (6, T1))]
     assert 2 <= files <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

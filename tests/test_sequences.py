@@ -93,7 +93,7 @@ def test_text_file_source_keeps_positions_across_splits(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # many splits per file
     try:
-        got = [tuple(r) for r in file_values(spark, scratch, blocks=3).orderBy("pos").collect()]
+        got = [tuple(r) for r in file_values(spark, scratch).orderBy("pos").collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     expected = [v for t in texts for v in brute_force(t)]
@@ -108,5 +108,5 @@ def test_text_file_source_with_blank_and_empty_files(spark, scratch):
     for i, t in enumerate(texts):
         with open(os.path.join(scratch, f"part-{i}.txt"), "w", encoding="utf-8") as f:
             f.write(t)
-    got = [tuple(r) for r in file_values(spark, scratch, blocks=2).orderBy("pos").collect()]
+    got = [tuple(r) for r in file_values(spark, scratch).orderBy("pos").collect()]
     assert got == [(1, 5), (2, 6)]
