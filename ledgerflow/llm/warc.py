@@ -158,4 +158,5 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(found, RECORD_FIELDS)
                         found, size = [], 0
                 yield pa.RecordBatch.from_pylist(found, RECORD_FIELDS)
-    return archives.select("path").repartition(F.col("path")).mapInArrow(read, RECORD_SCHEMA)
+    # Their list is a few bytes long, which Spark would give to a single task.
+    return archives.select("path").repartition(max(archives.count(), 1)).mapInArrow(read, RECORD_SCHEMA)
