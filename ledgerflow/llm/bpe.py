@@ -19,8 +19,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import in_text_batches
+
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 LONG_WORD = 64
 
 
@@ -104,4 +106,4 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
 def tokenized(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Add ``ids`` to every row; a column of that name is replaced."""
-    return docs.withColumn("ids", encode(F.col(text), ranks))
+    return in_text_batches(docs).withColumn("ids", encode(F.col(text), ranks))

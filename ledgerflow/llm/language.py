@@ -20,12 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import in_text_batches
+
 UNKNOWN = "und"
 GRAM_SIZES = 4
 FEATURES = 1 << 16
 LETTERS = re.compile(r"[^\W\d_]+")
 BLOCK_CHARS = 1 << 20
-BATCH = 64
+BATCH = 32
 # Bounds of the labelled sample: texts per language, texts in all, and landmarks among them.
 SAMPLE_PER_LANGUAGE = 250
 SAMPLE_TEXTS = 2000
@@ -148,6 +150,6 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced."""
-    return (docs.withColumn("_found", language_of(F.col(text), model))
+    return (in_text_batches(docs).withColumn("_found", language_of(F.col(text), model))
             .withColumns({"lang_pred": F.col("_found.language"), "score": F.col("_found.score")})
             .drop("_found"))

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import in_text_batches
 from ledgerflow.llm.components import connected_components
 from ledgerflow.sources.lake import Lake
 
@@ -169,7 +170,7 @@ def near_duplicates(docs: DataFrame, lake: Lake, size: int = 5, percent: int = 8
     def sets(texts: pd.Series) -> pd.Series:
         return texts.map(lambda value: shingles(value, size).tobytes())
 
-    source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    source = in_text_batches(docs).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = F.pandas_udf(sign, "n long, content binary, bands array<long>, low binary")
     signatures = lake.replace(source.select("id", signed("text").alias("s")).select("id", "s.*"), "signatures")
 
