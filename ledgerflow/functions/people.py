@@ -34,3 +34,12 @@ def phone_is_valid(phone: str | Column, prefix: str = PHONE_PREFIX,
     """Not NULL, starts with the prefix and has exactly ``length`` characters."""
     p = _col(phone)
     return F.coalesce(p.startswith(prefix) & (F.char_length(p) == length), F.lit(False))
+
+
+def repaired_phone(phone: str | Column) -> Column:
+    """The phone as ``+7`` and ten digits, or NULL when it is no such number.
+
+    White space, hyphens and brackets are dropped; ``8`` and ``7`` stand for the same prefix.
+    """
+    digits = F.regexp_extract(F.regexp_replace(_col(phone), r"(?U)[\s()-]+", ""), r"\A(?:\+7|7|8)([0-9]{10})\z", 1)
+    return F.when(digits != "", F.concat(F.lit(PHONE_PREFIX), digits))

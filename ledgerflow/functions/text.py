@@ -48,3 +48,8 @@ def contains_any(token: str | Column, chars: list[str]) -> Column:
 def contains_none(token: str | Column, chars: list[str]) -> Column:
     """True when the token holds none of the given substrings."""
     return ~contains_any(token, chars)
+
+
+def folded_name(name: str | Column) -> Column:
+    """The name in lower case, without white space at its ends."""
+    return F.lower(F.regexp_replace(_col(name), r"(?U)\A\s+|\s+\z", ""))

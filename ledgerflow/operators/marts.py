@@ -37,8 +37,8 @@ def band_shares(wide: DataFrame, band: Callable[[Column], Column] = gap_band) ->
     return _shares(counted, "rows", [])
 
 
-def client_band_shares(wide: DataFrame, band: Callable[[Column], Column] = gap_band) -> DataFrame:
-    """Mart rows per run and band counting clients instead of joined rows.
+def client_balances(wide: DataFrame) -> DataFrame:
+    """``balance`` and ``flag`` of every client in every run.
 
     A client's balance is the sum of its distinct cards' amounts in the run;
     it is flagged when any of its rows is.  Cards collapse before clients, and
@@ -48,9 +48,13 @@ def client_band_shares(wide: DataFrame, band: Callable[[Column], Column] = gap_b
                           foreign_male_flag().alias("flag"))
     cards = (flagged.groupBy(*RUN_KEYS, "guid", "card_id")
              .agg(F.max("amount").alias("amount"), F.bool_or("flag").alias("flag")))
-    clients = (cards.groupBy(*RUN_KEYS, "guid")
-               .agg(F.sum("amount").alias("balance"), F.bool_or("flag").alias("flag")))
-    counted = (clients.select(*RUN_KEYS, band(F.col("balance")).alias("category"), "flag")
+    return (cards.groupBy(*RUN_KEYS, "guid")
+            .agg(F.sum("amount").alias("balance"), F.bool_or("flag").alias("flag")))
+
+
+def client_band_shares(wide: DataFrame, band: Callable[[Column], Column] = gap_band) -> DataFrame:
+    """Mart rows per run and band counting clients instead of joined rows."""
+    counted = (client_balances(wide).select(*RUN_KEYS, band(F.col("balance")).alias("category"), "flag")
                .groupBy(*RUN_KEYS, "category")
                .agg(F.count(F.lit(1)).alias("clients"), F.count_if("flag").alias("flagged")))
     return _shares(counted, "clients", ["clients"])

@@ -201,3 +201,37 @@ UNION ALL SELECT 'missing_table', false, NULL"""
 ACCOUNT_LANDING_SQL = f"""
 SELECT guid, account, file_name, {_instant('ts_created')} AS ts_created FROM account
 WHERE {_LANDED_ACCOUNT}"""
+
+_STEPS = """steps AS (SELECT ts_created AS run, lag(ts_created) OVER (ORDER BY ts_created) AS previous
+            FROM (SELECT DISTINCT ts_created FROM held)),
+  now AS (SELECT run, previous, held.* FROM held JOIN steps ON ts_created = run WHERE previous IS NOT NULL),
+  before AS (SELECT run, previous, held.* FROM held JOIN steps ON ts_created = previous)"""
+
+CLIENT_BAND_MOVES_SQL = f"""WITH {_STAGED_ALL},
+  cards AS (SELECT ts_created, guid, card_id, max(amount) AS amount FROM wide_all GROUP BY ALL),
+  clients AS (SELECT ts_created, guid, sum(amount) AS balance FROM cards GROUP BY ALL),
+  held AS (SELECT ts_created, guid, {_contiguous_band('balance')} AS category FROM clients),
+  {_STEPS}
+SELECT coalesce(now.run, before.run) AS run_instant, coalesce(now.previous, before.previous) AS previous_instant,
+       coalesce(before.category, 'none') AS from_category, coalesce(now.category, 'none') AS to_category, count(*) AS clients
+FROM now FULL JOIN before ON now.run = before.run AND now.guid = before.guid
+GROUP BY ALL"""
+
+MART_BAND_DRIFT_SQL = f"""WITH {_STAGED_ALL},
+  mart AS (WITH {_mart('wide_all', _gap_band('amount'))}),
+  held AS (SELECT make_timestamp(year, month, day, hour, 0, 0) AS ts_created, category, weight, mans_weight FROM mart),
+  {_STEPS}
+SELECT coalesce(now.run, before.run) AS run_instant, coalesce(now.previous, before.previous) AS previous_instant,
+       coalesce(now.category, before.category) AS category,
+       coalesce(now.weight, 0) - coalesce(before.weight, 0) AS weight_change,
+       now.mans_weight - before.mans_weight AS mans_weight_change
+FROM now FULL JOIN before ON now.run = before.run AND now.category = before.category"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = f"""
+WITH stamped AS (SELECT guid, province, zip, {_instant('ts_created')} AS ts FROM person_adress),
+  snapshots AS (SELECT * FROM stamped WHERE ts IS NOT NULL QUALIFY row_number() OVER (
+                  PARTITION BY guid, ts ORDER BY province NULLS FIRST, zip NULLS FIRST) = 1),
+  periods AS (SELECT * FROM snapshots WINDOW w AS (PARTITION BY guid ORDER BY ts)
+              QUALIFY row_number() OVER w = 1 OR lag(province) OVER w IS DISTINCT FROM province
+                      OR lag(zip) OVER w IS DISTINCT FROM zip)
+SELECT guid, province, zip, ts AS valid_from, lead(ts) OVER (PARTITION BY guid ORDER BY ts) AS valid_to FROM periods"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import folded_name
 from ledgerflow.operators.counting import heavy_hitters, salted_count, top_k_counts
 from ledgerflow.operators.joins import join_with_strategy
 from ledgerflow.sources.tables import read_table
@@ -109,3 +110,19 @@ def approx_top_artists(spark: SparkSession, base_dir: str,
     songs = read_table(spark, base_dir, "songs").select("artist_name")
     return (heavy_hitters(songs, "artist_name", min_share, out="approx_songs")
             .select("artist_name", F.col("approx_songs").cast("double")))
+
+
+def unmatched_chart_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artist names of the chart that no listed artist has, their songs, and the listed name probably meant.
+
+    A listed name is suggested when it alone is the same text apart from letter
+    case and white space at its ends.
+    """
+    songs = read_table(spark, base_dir, "songs")
+    per_name = songs.groupBy("artist_name").agg(F.count_distinct("song_id").alias("songs"))
+    listed = read_table(spark, base_dir, "artists").select("name").distinct()
+    unmatched = per_name.join(listed, F.col("artist_name") == F.col("name"), "left_anti")
+    meant = (listed.groupBy(folded_name("name").alias("folded"))
+             .agg(F.count("name").alias("names"), F.min("name").alias("suggested_name")).where("names = 1"))
+    return (unmatched.join(meant, folded_name("artist_name") == F.col("folded"), "left")
+            .select("artist_name", "songs", "suggested_name"))

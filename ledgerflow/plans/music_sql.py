@@ -33,3 +33,23 @@ APPROX_TOP_ARTISTS_SQL = """
 WITH c AS (SELECT artist_name, count(*) AS n FROM songs WHERE artist_name IS NOT NULL GROUP BY 1)
 SELECT artist_name, n::DOUBLE AS approx_songs FROM c
 WHERE n >= 0.01 * (SELECT sum(n) FROM c)"""
+
+_SPACE = r"[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _folded(name: str) -> str:
+    return f"lower(regexp_replace({name}, '^{_SPACE}+|{_SPACE}+$', '', 'g'))"
+
+
+UNMATCHED_CHART_ARTISTS_SQL = f"""
+WITH listed AS (SELECT DISTINCT name FROM artists),
+  meant AS (SELECT {_folded('name')} AS folded, min(name) AS suggested_name FROM listed GROUP BY ALL HAVING count(*) = 1),
+  chart AS (SELECT artist_name, count(DISTINCT song_id) AS songs FROM songs
+            WHERE artist_name IS NULL OR artist_name NOT IN (SELECT name FROM listed WHERE name IS NOT NULL) GROUP BY ALL)
+SELECT artist_name, songs, suggested_name FROM chart LEFT JOIN meant ON {_folded('artist_name')} = folded"""
+
+CHART_DAY_TOTALS_SQL = """
+WITH entries AS (SELECT chart_date, song_id, max(song_duration) AS song_duration, max(added_at) AS added_at
+                 FROM songs GROUP BY ALL)
+SELECT chart_date, count(*) AS songs, sum(song_duration)::BIGINT AS total_duration, max(added_at) AS last_added
+FROM entries GROUP BY chart_date"""

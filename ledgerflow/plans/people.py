@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerflow.functions.people import age_text_is_bad, phone_is_valid
+from ledgerflow.functions.people import age_text_is_bad, phone_is_valid, repaired_phone
 from ledgerflow.functions.text import word_at
 from ledgerflow.operators.people import PEOPLE_COLUMNS, declared_text, typed_people
 from ledgerflow.operators.quality import format_check
@@ -131,3 +131,13 @@ def people_csv_export(spark: SparkSession, base_dir: str, lake: LakeLike = None)
     csv_sink(declared_text(read_table(spark, base_dir, "people")), path)
     return csv_scan_typed(spark, path, all_text_schema(PEOPLE_COLUMNS))
 
+
+def people_phone_repair(spark: SparkSession, base_dir: str, lake: LakeLike = None) -> DataFrame:
+    """Everyone's phone as landed and as ``+7`` and ten digits.
+
+    Rows whose phone cannot be repaired are written to ``phone_repair_quarantine``, replacing it.
+    """
+    lk = lake if isinstance(lake, Lake) else Lake.for_session(spark, lake)
+    raw = declared_text(read_table(spark, base_dir, "people"))
+    lk.replace(raw.where(F.col("phone").isNotNull() & repaired_phone("phone").isNull()), "phone_repair_quarantine")
+    return raw.select("full_name", "phone", repaired_phone("phone").alias("clean_phone"), "file_name")

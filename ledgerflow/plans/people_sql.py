@@ -44,3 +44,9 @@ SELECT rank, city, avg_age, first_names FROM (
   FROM per_city) WHERE rank <= 5 ORDER BY rank"""
 
 PEOPLE_CSV_EXPORT_SQL = "SELECT full_name, age, city, hobby, phone, file_name FROM people"
+
+PEOPLE_PHONE_REPAIR_SQL = r"""
+SELECT full_name, phone, CASE WHEN regexp_full_match(bare, '(\+7|7|8)[0-9]{10}') THEN '+7' || right(bare, 10) END AS clean_phone,
+       file_name
+FROM (SELECT *, regexp_replace(phone, '[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}()-]', '', 'g') AS bare
+      FROM people)"""

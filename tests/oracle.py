@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["person", "card", "person_adress", "account", "songs", "artists", "people", "hr_data",
-          "prose_lines", "array_text"]
+          "prose_lines", "array_text", "people_salary", "people_department"]
 
 
 def data_dir(scale: str) -> str:

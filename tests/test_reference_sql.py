@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.plans import bank, bank_sql, hr, hr_sql, music, music_sql, numbers, numbers_sql
-from ledgerflow.plans import people, people_sql, text, text_sql
-from ledgerflow.streaming import account_landing, mart_refresh
+from ledgerflow.plans import people, people_sql, run_changes, staff, staff_sql, text, text_sql
+from ledgerflow.streaming import account_landing, chart_totals, mart_refresh
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -62,6 +62,14 @@ CASES = [
     (text.tokens_without_signs, text_sql.TOKENS_WITHOUT_SIGNS_SQL),
     (text.token_filter_counts, text_sql.TOKEN_FILTER_COUNTS_SQL),
     (text.text_round_trip, text_sql.TEXT_ROUND_TRIP_SQL),
+    (run_changes.client_band_moves, bank_sql.CLIENT_BAND_MOVES_SQL),
+    (run_changes.mart_band_drift, bank_sql.MART_BAND_DRIFT_SQL),
+    (run_changes.customer_address_history, bank_sql.CUSTOMER_ADDRESS_HISTORY_SQL),
+    (chart_totals.chart_day_totals, music_sql.CHART_DAY_TOTALS_SQL),
+    (music.unmatched_chart_artists, music_sql.UNMATCHED_CHART_ARTISTS_SQL),
+    (staff.department_salary_stats, staff_sql.DEPARTMENT_SALARY_STATS_SQL),
+    (people.people_phone_repair, people_sql.PEOPLE_PHONE_REPAIR_SQL),
+    (staff.hr_csv_inferred_types, staff_sql.HR_CSV_INFERRED_TYPES_SQL),
 ]
 
 ORDERED = {hr.employee_age_stats, hr.struct_key_age_stats, people.union_city_stats}
