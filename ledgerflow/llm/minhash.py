@@ -32,6 +32,8 @@ MISSED = 1e-6
 BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 4_000
 COLUMNS = 4096
+# Rows of a block's square matrices that are computed at a time, so that only results have its full size.
+STRIP = 256
 MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FIELD_MASK = np.uint64(0x5555555555555555)
 
@@ -72,11 +74,16 @@ def packed_bits(low: np.ndarray) -> bytes:
     return np.packbits(np.pad(bits.ravel(), (0, -bits.size % 64))).tobytes()
 
 
-def estimated_similarity(signatures: np.ndarray) -> np.ndarray:
-    """Estimated similarity of every two signatures (rows of 64-bit words), chance matches taken out."""
-    unequal = np.zeros((len(signatures),) * 2, dtype=np.int32)
-    for word in signatures.T:
-        differ = word[:, None] ^ word[None, :]
+def strips(count: int) -> list[slice]:
+    """Consecutive ranges of at most ``STRIP`` rows."""
+    return [slice(start, start + STRIP) for start in range(0, count, STRIP)]
+
+
+def estimated_similarity(some: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Estimated similarity of each of ``some`` signatures (rows of 64-bit words) to all, chance matches taken out."""
+    unequal = np.zeros((len(some), len(signatures)), dtype=np.int32)
+    for own, word in zip(some.T, signatures.T):
+        differ = own[:, None] ^ word[None, :]
         unequal += np.bitwise_count((differ | (differ >> np.uint64(1))) & FIELD_MASK)
     chance = 2.0 ** -BITS
     return (1 - unequal / PERMUTATIONS - chance) / (1 - chance)
@@ -98,12 +105,13 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[kept], number[column[kept]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    out = np.zeros((len(sets),) * 2)
+    out = np.zeros((len(sets),) * 2, dtype=np.int32)
     for start in range(0, int(shared.sum()), COLUMNS):
         lo, hi = np.searchsorted(column, [start, start + COLUMNS])
         cells = np.zeros((len(sets), COLUMNS), dtype=np.float32)
         cells[owner[lo:hi], column[lo:hi] - start] = 1
-        out += cells @ cells.T
+        for part in strips(len(sets)):
+            out[part] += (cells[part] @ cells.T).astype(np.int32)
     return out
 
 
@@ -112,9 +120,9 @@ def smallest_reachable(linked: np.ndarray) -> np.ndarray:
     first = np.arange(len(linked))
     if not len(linked):
         return first
-    linked = linked | np.eye(len(linked), dtype=bool)
     while True:
-        reached = np.where(linked, first[None, :], len(linked)).min(axis=1)
+        reached = np.concatenate([np.where(linked[part], first, len(linked)).min(axis=1) for part in strips(len(linked))])
+        reached = np.minimum(reached, first)
         reached = reached[reached]
         if (reached == first).all():
             return first
@@ -129,14 +137,15 @@ def _confirmed_links(percent: int):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
         signatures = np.frombuffer(b"".join(rows["low"]), dtype=np.uint64).reshape(len(rows), -1)
-        near = estimated_similarity(signatures) >= threshold - slack
-        near[np.diag_indices(len(rows))] = False
-        rows = rows[near.any(axis=1)].reset_index(drop=True)
+        near = np.concatenate([(estimated_similarity(signatures[part], signatures) >= threshold - slack).sum(axis=1)
+                               for part in strips(len(rows))])
+        rows = rows[near > 1].reset_index(drop=True)  # each is near itself
         if len(rows) < 2:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
         common, sizes = common_counts(sets), np.array([len(s) for s in sets])
-        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        linked = np.concatenate([100 * common[part].astype(np.int64) >= percent * (sizes[part, None] + sizes - common[part])
+                                 for part in strips(len(rows))])
         ids = rows["id"].to_numpy()
         pairs = pd.DataFrame({"a": ids, "b": ids[smallest_reachable(linked)]})
         return pairs[pairs["a"] != pairs["b"]]
