@@ -31,7 +31,7 @@ MISSED = 1e-6
 # Most shingles and documents, on average, that one task compares: two blocks of half as many.
 BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 4_000
-COLUMNS = 4096
+COLUMNS = 512
 # Rows of a block's square matrices that are computed at a time, so that only results have its full size.
 STRIP = 256
 MULTIPLIERS = np.random.default_rng(20).integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
