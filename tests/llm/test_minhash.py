@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import minhash
@@ -65,3 +66,18 @@ def test_odd_rows(spark):
     found = near_duplicates(spark.createDataFrame(rows, schema), Lake.for_session(spark)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in found) == [
         (0, 0, False), (3, 3, True), (7, 7, True), (7, 7, True)]
+
+
+def test_blocks_larger_than_a_strip(monkeypatch):
+    monkeypatch.setattr(minhash, "STRIP", 8)
+    monkeypatch.setattr(minhash, "COLUMNS", 16)
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 90, 40).astype(np.uint64)) for _ in range(45)]
+    common = minhash.common_counts(sets)
+    # A value that only one set holds counts for no pair, so the diagonal isn't compared.
+    assert all(common[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in range(45) for j in range(45) if i != j)
+
+    order = np.concatenate([rng.permutation(30), [30, 31]])  # one chain through 30 rows in random order, and two alone
+    linked = np.zeros((32, 32), dtype=bool)
+    linked[order[:29], order[1:30]] = linked[order[1:30], order[:29]] = True
+    assert minhash.smallest_reachable(linked).tolist() == [0] * 30 + [30, 31]
