@@ -3,13 +3,16 @@
 Each pass orders all vectors by random bits, the signs of their products with
 random directions, so that similar vectors tend to stand near one another.  Only
 neighbours within a window are compared.  What one pass separates, another
-brings together: the verified links of all passes are united.  Within the groups
+brings together: the verified links of all passes are united.  The more vectors
+there are, the more bits tell neighbours apart, so the number of passes grows with
+the table and keeps the chance to miss a pair below a bound.  Within the groups
 found, every vector is then compared with every other, block by block, which
 counts the links exactly even where a group is larger than any window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,9 @@ from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.minhash import smallest_reachable
 from ledgerflow.sources.lake import Lake
 
-PASSES = 20
+LEAST_PASSES = 20
+# Highest chance that all passes miss an isolated pair whose cosine is the threshold.
+MISSED = 0.001
 BITS = 32
 WINDOW = 1024
 BLOCK = 4096
@@ -35,14 +40,27 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def pass_keys(vectors: pd.Series) -> pd.Series:
+def passes_needed(count: int, threshold: float) -> int:
+    """Passes after which a pair at the threshold is missed with a chance of ``MISSED`` at most.
+
+    A pass brings a pair together if the bits that part the table into windows
+    agree; each does with a chance that follows from the angle between the two.
+    """
+    bits = min(max(math.ceil(math.log2(max(count, 1) / WINDOW)), 0), BITS)
+    together = (1 - math.acos(min(max(threshold, 0.0), 1.0)) / math.pi) ** bits
+    if together == 1:
+        return LEAST_PASSES
+    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-together)))
+
+
+def pass_keys(vectors: pd.Series, passes: int) -> pd.Series:
     """For each vector one key per pass: the size and the signs, as a number that sorts by them."""
     out = np.empty(len(vectors), dtype=object)
     sizes = vectors.map(len)
     for size in sizes.unique():
         chosen = np.flatnonzero(sizes == size)
-        directions = np.random.default_rng(SEED).normal(size=(size, PASSES * BITS))
-        signs = (unit_rows(vectors.iloc[chosen]) @ directions > 0).reshape(len(chosen), PASSES, BITS)
+        directions = np.random.default_rng(SEED).normal(size=(size, passes * BITS))
+        signs = (unit_rows(vectors.iloc[chosen]) @ directions > 0).reshape(len(chosen), passes, BITS)
         keys = signs @ (1 << np.arange(BITS, dtype=np.int64))[::-1]
         for at, row in zip(chosen, keys):
             out[at] = row
@@ -98,10 +116,14 @@ def near_vectors(vectors: DataFrame, lake: Lake, threshold: float = 0.9, vec_id:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("id").isNotNull()
     classes = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    keys = F.pandas_udf(pass_keys, "array<long>")("vector")
-    nodes = lake.replace(classes.withColumn("keys", keys), "vectors")
+    nodes = lake.replace(classes, "vectors")
+    passes = passes_needed(nodes.count(), threshold)
+
+    def keys_of(vectors: pd.Series) -> pd.Series:
+        return pass_keys(vectors, passes)
 
-    ordered = (nodes.select("id", "vector", F.size("vector").alias("size"), F.posexplode("keys").alias("pass", "key"))
+    keys = F.pandas_udf(keys_of, "array<long>")("vector")
+    ordered = (nodes.select("id", "vector", F.size("vector").alias("size"), F.posexplode(keys).alias("pass", "key"))
                .repartitionByRange("pass", "size", "key").sortWithinPartitions("pass", "size", "key"))
     found = ordered.mapInPandas(_window_links(threshold), "a long, b long")
     groups = lake.replace(connected_components(found, lake, "vectors"), "groups")

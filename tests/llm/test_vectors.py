@@ -36,5 +36,12 @@ def test_links_match_all_pairs(spark, monkeypatch, window, block):
     assert all(got[i] == (0, i, True) for i in range(1000, 1006)) and got[1006] == (1, 1006, True) and got[1007] == (1, 1006, False)
 
 
+@pytest.mark.parametrize("count", [10**3, 10**6, 10**7, 10**8])
+def test_passes_grow_with_the_table(count):
+    agree = 1 - np.arccos(0.9) / np.pi
+    together = agree ** max(np.ceil(np.log2(count / vectors.WINDOW)), 0)
+    assert (1 - together) ** vectors.passes_needed(count, 0.9) <= 0.001
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), Lake.for_session(spark)).count() == 0
