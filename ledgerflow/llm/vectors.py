@@ -31,6 +31,8 @@ BITS = 32
 WINDOW = 1024
 BLOCK = 4096
 SEED = 11
+EDGE_COLUMNS = ["a", "b", "border", "id", "pass", "size", "vector"]
+EDGES = "a long, b long, border int, id long, pass int, size int, vector array<double>"
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -67,24 +69,53 @@ def pass_keys(vectors: pd.Series, passes: int) -> pd.Series:
     return pd.Series(out)
 
 
-def _window_links(threshold: float):
-    """Links among neighbours in sorted order: each vector to the smallest one it reaches in its window."""
-    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            for start in range(0, len(batch), WINDOW):
-                block = batch.iloc[start:start + WINDOW]
-                both = block if last is None else pd.concat([last, block])
-                last = block
-                for _, rows in both.groupby(["pass", "size"]):
-                    yield _links(rows["id"].to_numpy(), unit_rows(rows["vector"]), threshold)
-
-    def _links(ids: np.ndarray, units: np.ndarray, threshold: float) -> pd.DataFrame:
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in blocks of ``WINDOW``, however many a batch has."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch])
+        while len(rest) >= WINDOW:
+            yield rest.iloc[:WINDOW]
+            rest = rest.iloc[WINDOW:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links among neighbours of the same pass and size: each vector to the smallest one it reaches."""
+    found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+    for _, group in rows.groupby(["pass", "size"]):
+        units = unit_rows(group["vector"])
         linked = units @ units.T >= threshold
         near = np.flatnonzero(linked.sum(axis=1) > 1)
-        ids = ids[near]
+        ids = group["id"].to_numpy()[near]
         pairs = pd.DataFrame({"a": ids, "b": ids[smallest_reachable(linked[np.ix_(near, near)])]}, dtype="int64")
-        return pairs[pairs["a"] != pairs["b"]]
+        found.append(pairs[pairs["a"] != pairs["b"]])
+    return pd.concat(found)
+
+
+def _window_links(threshold: float):
+    """Links within the sorted rows of a partition, and its first and last rows for the borders to the next ones."""
+    def edge(rows: pd.DataFrame, border: int) -> pd.DataFrame:
+        return rows[["id", "vector", "size", "pass"]].assign(a=None, b=None, border=border)[EDGE_COLUMNS]
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = before = None
+        for block in _blocks(batches):
+            if last is None:
+                yield edge(block, int(block["part"].iat[0]) - 1)
+            both = block if last is None else pd.concat([last, block])
+            before, last = both, block
+            yield _links(both, threshold).assign(id=None, vector=None, size=None, border=None, **{"pass": None})[EDGE_COLUMNS]
+        if last is not None:
+            yield edge(before.iloc[-WINDOW:], int(last["part"].iat[0]))
+    return links
+
+
+def _border_links(threshold: float):
+    """Links between the last rows of a partition and the first of the next."""
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        return _links(rows, threshold)
     return links
 
 
@@ -124,8 +155,12 @@ def near_vectors(vectors: DataFrame, lake: Lake, threshold: float = 0.9, vec_id:
 
     keys = F.pandas_udf(keys_of, "array<long>")("vector")
     ordered = (nodes.select("id", "vector", F.size("vector").alias("size"), F.posexplode(keys).alias("pass", "key"))
-               .repartitionByRange("pass", "size", "key").sortWithinPartitions("pass", "size", "key"))
-    found = ordered.mapInPandas(_window_links(threshold), "a long, b long")
+               .repartitionByRange("pass", "size", "key").sortWithinPartitions("pass", "size", "key")
+               .withColumn("part", F.spark_partition_id()))
+    found = lake.replace(ordered.mapInPandas(_window_links(threshold), EDGES), "neighbours")
+    borders = (found.where("border is not null").select("border", "id", "pass", "size", "vector")
+               .groupBy("border").applyInPandas(_border_links(threshold), "a long, b long"))
+    found = found.where("border is null").select("a", "b").union(borders)
     groups = lake.replace(connected_components(found, lake, "vectors"), "groups")
 
     members = nodes.join(groups, F.col("id") == F.col("node"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerflow.llm import vectors
@@ -43,5 +44,21 @@ def test_passes_grow_with_the_table(count):
     assert (1 - together) ** vectors.passes_needed(count, 0.9) <= 0.001
 
 
+def test_windows_ignore_batches_and_partitions():
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"id": range(3000), "vector": list(rng.normal(size=(3000, 16))), "size": 16, "pass": 0, "part": 0})
+    for a, b in [(100, 1100), (1500, 2400)]:
+        rows.at[b, "vector"] = rows.at[a, "vector"]
+    expected = {(1100, 100), (2400, 1500)}
+    links = vectors._window_links(0.99)
+    pairs = lambda found: {(int(a), int(b)) for a, b in zip(found["a"], found["b"])}
+    for size in (10_000, 500, 70):
+        found = pd.concat(links(rows.iloc[i:i + size] for i in range(0, 3000, size)))
+        assert pairs(found[found["border"].isna()]) == expected
+    parts = pd.concat([*links(iter([rows[:2000]])), *links(iter([rows[2000:].assign(part=1)]))])
+    border = parts[parts["border"] == 0].astype({"id": "int64"})
+    assert pairs(vectors._border_links(0.99)(border)) == {(2400, 1500)}
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), Lake.for_session(spark)).count() == 0
