@@ -13,6 +13,9 @@ from ledgerflow.llm.language import identify_language, train_language_model
 from ledgerflow.llm.licences import find_licences, known_licences
 from ledgerflow.llm.minhash import near_duplicates
 from ledgerflow.llm.passages import repeated_passages
+from ledgerflow.llm.phrases import collocations
+from ledgerflow.llm.pii import PATTERNS, find_personal_data, train_tagger
+from ledgerflow.llm.search import ranked_documents
 from ledgerflow.llm.secrets import KINDS, RANDOM, find_secrets, labelled_strings, span_list, train_ratios
 from ledgerflow.llm.sharding import shuffled_shards, text_bytes
 from ledgerflow.llm.vectors import near_vectors
@@ -55,16 +58,26 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def _span_columns(found: DataFrame, column: str, kinds: list[str]) -> DataFrame:
+    """Per document how many spans of each pattern there are, a digest of these, and all spans as text."""
+    base = F.filter(column, lambda s: s["kind"].isin(kinds))
+    names = F.transform(column, lambda s: s["kind"])
+    counts = [(F.size(names) - F.size(F.array_remove(names, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(span_list(base).cast("binary"), 256).alias("base_sha256"),
+                        span_list(F.col(column)).alias("spans"))
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spans of secrets in every document: counts and digest of the patterns' own, and all spans."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = find_secrets(docs, train_ratios(labelled_strings(docs)))
-    base = F.filter("secrets", lambda s: s["kind"] != RANDOM)
-    kinds = F.transform("secrets", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
-              for kind in KINDS if kind != RANDOM]
-    return found.select("doc_id", *counts, F.sha2(span_list(base).cast("binary"), 256).alias("base_sha256"),
-                        span_list(F.col("secrets")).alias("spans"))
+    return _span_columns(found, "secrets", [kind for kind in KINDS if kind != RANDOM])
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of personal data in every document: counts and digest of the patterns' own, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return _span_columns(find_personal_data(docs, train_tagger(docs)), "pii", list(PATTERNS))
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,3 +117,14 @@ def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and group of every embedding: vectors with a cosine of at least 0.9 are linked."""
     return near_vectors(read_table(spark, base_dir, "embeddings"), Lake.for_session(spark))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, by ranked lexical search."""
+    return ranked_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"),
+                            Lake.for_session(spark))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, base_dir, "documents"), Lake.for_session(spark))
