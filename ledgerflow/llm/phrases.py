@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import in_text_batches
+from ledgerflow.llm.batches import TEXTS_PER_BATCH, rows_per_batch
 from ledgerflow.llm.quotient import FILTER, Halves, filters, merged, permuted, restored
 from ledgerflow.sources.lake import Lake
 
@@ -29,8 +29,8 @@ UNKNOWN = "und"
 SEPARATORS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
 LONGEST = 4
 # Text that is encoded together, and phrase occurrences that one shard takes on average.
-CHUNK_BYTES = 8 << 20
-SHARD_WORDS = 2_000_000
+CHUNK_BYTES = 4 << 20
+SHARD_WORDS = 1_000_000
 # The bitmap of frequent pairs has 2 ** 26 bits (8 MB).
 MARK_BITS = 26
 
@@ -145,8 +145,9 @@ def collocations(docs: DataFrame, lake: Lake, least: int = 30, inside_percent: i
     occurrences.  ``n`` counts all words of the language.  Only A-Z are lower-cased.
     Rows without language count as ``und``; null and empty texts have no words.
     """
-    source = in_text_batches(docs).select(F.coalesce(language, F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text != ''")
-    chunks = lake.replace(source.mapInPandas(_encode, "chunk long, lang string, tokens binary, words array<string>, counts array<long>"), "chunks")
+    source = docs.select(F.coalesce(language, F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text != ''")
+    with rows_per_batch(lake.spark, TEXTS_PER_BATCH):
+        chunks = lake.replace(source.mapInPandas(_encode, "chunk long, lang string, tokens binary, words array<string>, counts array<long>"), "chunks")
     listed = (chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("nth", "w"))
               .select("chunk", "lang", "nth", F.col("w.words").alias("word"), F.col("w.counts").alias("count")))
     totals = lake.replace(listed.groupBy("lang").agg(F.sum("count").alias("n")), "totals")
@@ -165,13 +166,14 @@ def collocations(docs: DataFrame, lake: Lake, least: int = 30, inside_percent: i
 
     numbers = (listed.join(words, ["lang", "word"]).groupBy("chunk")
                .agg(F.collect_list(F.struct("nth", "id")).alias("known")).select("chunk", "known.nth", "known.id"))
-    coded = lake.replace(chunks.select("chunk", "tokens").join(numbers, "chunk")
-                         .select(renumbered("tokens", "nth", "id").alias("tokens")), "coded")
     occurrences = totals.agg(F.sum("n")).first()[0] or 0
     shard_bits = max(0, math.ceil(math.log2(max(occurrences, 1) / SHARD_WORDS)))
-    two = lake.replace(_count(coded, pairs, 32, shard_bits, least), "pairs")
-    bitmap = _bitmap(two)
-    more = lake.replace(_count(coded, lambda ids: longer(ids, bitmap), 64, shard_bits, least), "longer")
+    with rows_per_batch(lake.spark, 1):  # a row is a whole chunk
+        coded = lake.replace(chunks.select("chunk", "tokens").join(numbers, "chunk")
+                             .select(renumbered("tokens", "nth", "id").alias("tokens")), "coded")
+        two = lake.replace(_count(coded, pairs, 32, shard_bits, least), "pairs")
+        bitmap = _bitmap(two)
+        more = lake.replace(_count(coded, lambda ids: longer(ids, bitmap), 64, shard_bits, least), "longer")
 
     candidates = two.select("phrase", "f").union(more.select("phrase", "f"))
     return _ranked(candidates, words, totals, inside_percent, limit)

@@ -32,7 +32,8 @@ LEARNED = ("name", "contact", "number")
 KINDS = (*PATTERNS, *LEARNED)
 NO_DIGIT = re.compile("[^0-9]")
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
-# Ordinary sentences of the texts that the tagger learns from, at most, and their length.
+# Texts whose ordinary sentences the tagger learns from, the most sentences taken, and their length.
+ORDINARY_TEXTS = 500
 ORDINARY_LINES = 1000
 LINE_CHARS = 120
 # A full stop behind these ends no sentence.
@@ -148,14 +149,15 @@ def learned_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int,
 def train_tagger(docs: DataFrame, text: str = "text", lines: list[str] | None = None) -> Tagger:
     """Learn from labelled lines (default: the made-up ones) and a bounded sample of ordinary sentences.
 
-    The sample has the ``ORDINARY_LINES`` sentences with the smallest hashes among
-    those of at most ``LINE_CHARS`` characters without digits, ``@`` or ``:``, taken as free
-    of personal data.
+    The sentences come from ``ORDINARY_TEXTS`` texts, chosen by hash, and have at most
+    ``LINE_CHARS`` characters without digits, ``@`` or ``:``; they are taken as free of personal data.
     """
-    sentences = (docs.select(F.explode(F.split(text, r"(?<=[.!?])[\x20\n]+|\n")).alias("line"))
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("key")).dropna()
+    chosen = texts.groupBy(F.pmod("key", F.lit(ORDINARY_TEXTS)).alias("part")).agg(F.min("key").alias("key"))
+    sentences = (texts.join(F.broadcast(chosen.select("key")), "key")
+                 .select(F.explode(F.split("text", r"(?<=[.!?])[\x20\n]+|\n")).alias("line"))
                  .where((F.char_length("line") <= LINE_CHARS) & ~F.rlike("line", F.lit("[0-9@:]|^$"))))
-    ordinary = (sentences.select("line", F.xxhash64("line").alias("key")).distinct()
-                .orderBy("key", "line").limit(ORDINARY_LINES).collect())
+    ordinary = sentences.distinct().orderBy(F.xxhash64("line"), "line").limit(ORDINARY_LINES).collect()
     marked = [read_marks(line, LEARNED) for line in (labelled_lines() if lines is None else lines)]
     plain = [WORD.findall(row.line) for row in ordinary]
     return fit([*marked, *((words, [0] * len(words)) for words in plain)], LEARNED)
