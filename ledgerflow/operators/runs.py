@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def against_previous(rows: DataFrame, instant: str, key: str, values: list[str]) -> DataFrame:
+def against_previous(rows: DataFrame, instant: str, key: str, values: list[str],
+                     from_nothing: bool = False) -> DataFrame:
     """Each run's values beside those of the run before it, for every key that either of them holds.
 
     ``rows`` has one row per run instant and key.  Returns ``run_instant``,
     ``previous_instant``, the key, and the structs ``now`` and ``before``, NULL
-    where that run lacks the key; the first run has nothing to be compared with.
+    where that run lacks the key.  The first run has nothing to be compared with and is left
+    out, or with ``from_nothing`` compared with an empty one.
     Every row is sent to its own run and to the next one, so one shuffle
     replaces a full join.  The order of the runs is one small row per run.
     """
@@ -28,6 +30,6 @@ def against_previous(rows: DataFrame, instant: str, key: str, values: list[str])
     sides = F.array(side(instant, "_earlier", held, missing), side("_later", instant, missing, held))
     return (rows.join(F.broadcast(steps), instant)
             .select(key, F.explode(sides).alias("_side")).select(key, "_side.*")
-            .where("run_instant is not null and previous_instant is not null")
+            .where(F.col("run_instant").isNotNull() & (F.lit(from_nothing) | F.col("previous_instant").isNotNull()))
             .groupBy("run_instant", "previous_instant", key)
             .agg(F.max("now").alias("now"), F.max("before").alias("before")))

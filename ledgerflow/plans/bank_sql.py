@@ -5,6 +5,8 @@ SQL over ``person``, ``card``, ``person_adress`` and ``account``; the tests
 compare the Spark jobs with it.  Timestamps are naive UTC.
 """
 
+from itertools import combinations
+
 from ledgerflow.plans.bank import DEFAULT_END, DEFAULT_RUN, DEFAULT_START
 
 _ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})"
@@ -235,3 +237,79 @@ WITH stamped AS (SELECT guid, province, zip, {_instant('ts_created')} AS ts FROM
               QUALIFY row_number() OVER w = 1 OR lag(province) OVER w IS DISTINCT FROM province
                       OR lag(zip) OVER w IS DISTINCT FROM zip)
 SELECT guid, province, zip, ts AS valid_from, lead(ts) OVER (PARTITION BY guid ORDER BY ts) AS valid_to FROM periods"""
+
+
+def _first_rows(source: str, values: str) -> str:
+    order = ", ".join(f"{v.strip()} NULLS FIRST" for v in values.split(","))
+    return (f"(SELECT guid, ts, {values} FROM {source} WHERE ts IS NOT NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY guid, ts ORDER BY {order}) = 1)")
+
+
+WIDE_AS_OF_SQL = f"""WITH {_STAGED_ALL},
+  moments AS (SELECT DISTINCT guid, ts FROM c WHERE ts IS NOT NULL),
+  person_at AS (SELECT m.guid, m.ts, max(x.ts) AS at FROM moments m JOIN p x ON x.guid = m.guid AND x.ts <= m.ts GROUP BY ALL),
+  address_at AS (SELECT m.guid, m.ts, max(x.ts) AS at FROM moments m JOIN a x ON x.guid = m.guid AND x.ts <= m.ts GROUP BY ALL),
+  account_at AS (SELECT m.guid, m.ts, max(x.ts) AS at FROM moments m JOIN acc x ON x.guid = m.guid AND x.ts <= m.ts GROUP BY ALL)
+SELECT c.guid, card_id, amount, gender, age, province, zip, account, c.ts AS ts_created,
+       person_at.at AS person_ts, address_at.at AS address_ts, account_at.at AS account_ts,
+       year(c.ts)::INT AS year, month(c.ts)::INT AS month, day(c.ts)::INT AS day, hour(c.ts)::INT AS hour
+FROM c JOIN person_at ON person_at.guid = c.guid AND person_at.ts = c.ts
+  JOIN address_at ON address_at.guid = c.guid AND address_at.ts = c.ts
+  JOIN account_at ON account_at.guid = c.guid AND account_at.ts = c.ts
+  JOIN {_first_rows('p', 'gender, age')} p1 ON p1.guid = c.guid AND p1.ts = person_at.at
+  JOIN {_first_rows('a', 'province, zip')} a1 ON a1.guid = c.guid AND a1.ts = address_at.at
+  JOIN {_first_rows('acc', 'account')} acc1 ON acc1.guid = c.guid AND acc1.ts = account_at.at"""
+
+CARD_CHANGE_LOG_SQL = f"""WITH {_STAGED_ALL},
+  held AS (SELECT ts, card_id, guid, amount FROM c WHERE epoch_us(ts) % 7200000000 = 0
+           QUALIFY row_number() OVER (PARTITION BY ts, card_id ORDER BY guid NULLS FIRST, amount NULLS FIRST) = 1),
+  steps AS (SELECT ts, lag(ts) OVER (ORDER BY ts) AS previous FROM (SELECT DISTINCT ts FROM held)),
+  now AS (SELECT held.*, true AS here FROM held),
+  before AS (SELECT steps.ts AS run, held.*, true AS here FROM held JOIN steps ON held.ts = steps.previous)
+SELECT coalesce(now.ts, before.run) AS run_instant, coalesce(now.card_id, before.card_id) AS card_id,
+       CASE WHEN now.here IS NULL THEN 'removed' WHEN before.here IS NULL THEN 'added' ELSE 'changed' END AS change,
+       now.guid, now.amount, before.guid AS previous_guid, before.amount AS previous_amount
+FROM now FULL JOIN before ON now.ts = before.run AND now.card_id = before.card_id
+WHERE now.here IS NULL OR before.here IS NULL OR now.guid IS DISTINCT FROM before.guid OR now.amount IS DISTINCT FROM before.amount"""
+
+# The exact numbers, which the estimates come close to.
+DISTINCT_CLIENTS_BY_RANGE_SQL = f"""WITH {_STAGED_ALL},
+  held AS (SELECT DISTINCT ts_created, guid FROM wide_all), runs AS (SELECT DISTINCT ts_created FROM held)
+SELECT f.ts_created AS from_instant, t.ts_created AS to_instant, count(DISTINCT held.ts_created) AS runs, count(DISTINCT guid)::DOUBLE AS clients
+FROM runs f JOIN runs t ON f.ts_created <= t.ts_created JOIN held ON held.ts_created BETWEEN f.ts_created AND t.ts_created
+GROUP BY ALL"""
+
+_SPACE = r"[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _folded(column: str) -> str:
+    return f"coalesce(lower(regexp_replace({column}, '^{_SPACE}+|{_SPACE}+$', '', 'g')), 'unknown') AS {column}"
+
+
+def _cube_rows(columns: tuple[str, ...]) -> str:
+    chosen = ", ".join(c if c in columns else f"NULL::VARCHAR AS {c}" for c in ("province", "gender", "account"))
+    return f"SELECT ts_created, guid, card_id, amount, {chosen} FROM folded"
+
+
+CLIENT_BALANCE_CUBE_SQL = f"""WITH {_STAGED_ALL},
+  folded AS (SELECT ts_created, guid, card_id, amount, {_folded('province')}, {_folded('gender')}, {_folded('account')} FROM wide_all),
+  g AS ({' UNION ALL '.join(_cube_rows(some) for size in range(4) for some in combinations(('province', 'gender', 'account'), size))}),
+  cards AS (SELECT ts_created, province, gender, account, card_id, max(amount) AS amount FROM g GROUP BY ALL),
+  sums AS (SELECT ts_created, province, gender, account, count(*) AS cards, sum(amount)::DECIMAL(24,2) AS balance FROM cards GROUP BY ALL),
+  clients AS (SELECT ts_created, province, gender, account, count(DISTINCT guid) AS clients FROM g GROUP BY ALL)
+SELECT c.ts_created AS run_instant, c.province, c.gender, c.account, clients, cards, balance
+FROM clients c JOIN sums s ON c.ts_created = s.ts_created AND c.province IS NOT DISTINCT FROM s.province
+  AND c.gender IS NOT DISTINCT FROM s.gender AND c.account IS NOT DISTINCT FROM s.account"""
+
+MISSING_EXTRACT_ALERTS_SQL = f"""
+WITH stamped AS (
+    SELECT 'person' AS table_name, {_instant('ts_created')} AS ts FROM person
+    UNION ALL SELECT 'card', {_instant('ts_created')} FROM card
+    UNION ALL SELECT 'person_adress', {_instant('ts_created')} FROM person_adress
+    UNION ALL SELECT 'account', {_instant('ts_created')} FROM account WHERE {_LANDED_ACCOUNT}),
+  seen AS (SELECT DISTINCT * FROM stamped WHERE epoch_us(ts) % 7200000000 = 0),
+  due AS (SELECT unnest(generate_series(min(ts), max(ts) - INTERVAL 2 HOUR, INTERVAL 2 HOUR)) AS ts FROM seen)
+SELECT due.ts AS run_instant, t.table_name
+FROM due CROSS JOIN (VALUES ('person'), ('card'), ('person_adress'), ('account')) t(table_name)
+  LEFT JOIN seen ON seen.ts = due.ts AND seen.table_name = t.table_name
+WHERE seen.ts IS NULL"""

@@ -7,12 +7,13 @@ collapses to one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import folded_name
 from ledgerflow.operators.counting import heavy_hitters, salted_count, top_k_counts
-from ledgerflow.operators.joins import join_with_strategy
+from ledgerflow.operators.joins import broadcast_if_small, join_with_strategy
+from ledgerflow.operators.spelling import nearest_texts
 from ledgerflow.sources.tables import read_table
 
 # Artists count as popular above this many followers.
@@ -126,3 +127,38 @@ def unmatched_chart_artists(spark: SparkSession, base_dir: str) -> DataFrame:
              .agg(F.count("name").alias("names"), F.min("name").alias("suggested_name")).where("names = 1"))
     return (unmatched.join(meant, folded_name("artist_name") == F.col("folded"), "left")
             .select("artist_name", "songs", "suggested_name"))
+
+
+def misspelt_chart_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart names that no listed artist has, with the listed names nearest in spelling and the songs under them.
+
+    Names are compared without letter case and white space at their ends; two
+    single-character edits are allowed.
+    """
+    songs = read_table(spark, base_dir, "songs").select("song_id", folded_name("artist_name").alias("chart_name")).where("chart_name != ''")
+    charted = songs.groupBy("chart_name").agg(F.count_distinct("song_id").alias("songs"))
+    listed = read_table(spark, base_dir, "artists").select(folded_name("name").alias("listed_name")).where("listed_name != ''").distinct()
+    unlisted = charted.join(listed, F.col("chart_name") == F.col("listed_name"), "left_anti")
+    near = nearest_texts(unlisted.select("chart_name"), listed).toDF("chart_name", "listed_name", "distance")
+    return near.join(charted, "chart_name").select("chart_name", "listed_name", "distance", "songs")
+
+
+def artist_weekly_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists ranked by songs in each week, with their rank of the week before and their unbroken weeks.
+
+    A rank follows from how many names have each number of songs, so no week is
+    sorted by a single task.
+    """
+    songs = read_table(spark, base_dir, "songs").where("artist_name is not null")
+    week = F.date_trunc("week", F.col("chart_date").cast("timestamp_ntz")).cast("date")
+    weekly = songs.groupBy(week.alias("week_start"), "artist_name").agg(F.count_distinct("song_id").alias("songs"))
+    better = Window.partitionBy("week_start").orderBy(F.desc("songs")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks, _ = broadcast_if_small(weekly.groupBy("week_start", "songs").agg(F.count(F.lit(1)).alias("names"))
+                                  .select("week_start", "songs", (F.coalesce(F.sum("names").over(better), F.lit(0)) + 1).alias("rank")))
+    weeks = Window.partitionBy("artist_name").orderBy("week_start")
+    before = F.lag(F.struct("week_start", "rank")).over(weeks)
+    unbroken = F.date_sub("week_start", F.row_number().over(weeks) * 7).alias("since")
+    charted = weekly.join(ranks, ["week_start", "songs"]).select("*", before.alias("before"), unbroken)
+    return charted.select("week_start", "artist_name", "songs", "rank",
+                          F.when(F.date_add("before.week_start", 7) == F.col("week_start"), F.col("before.rank")).alias("previous_rank"),
+                          F.row_number().over(Window.partitionBy("artist_name", "since").orderBy("week_start")).cast("long").alias("weeks_in_row"))

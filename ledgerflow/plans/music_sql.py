@@ -53,3 +53,21 @@ WITH entries AS (SELECT chart_date, song_id, max(song_duration) AS song_duration
                  FROM songs GROUP BY ALL)
 SELECT chart_date, count(*) AS songs, sum(song_duration)::BIGINT AS total_duration, max(added_at) AS last_added
 FROM entries GROUP BY chart_date"""
+
+MISSPELT_CHART_ARTISTS_SQL = f"""
+WITH chart AS (SELECT {_folded('artist_name')} AS chart_name, count(DISTINCT song_id) AS songs FROM songs GROUP BY 1),
+  listed AS (SELECT DISTINCT {_folded('name')} AS listed_name FROM artists),
+  near AS (SELECT *, levenshtein(chart_name, listed_name) AS distance FROM chart JOIN listed
+           ON abs(length(chart_name) - length(listed_name)) <= 2 AND levenshtein(chart_name, listed_name) <= 2
+           WHERE chart_name <> '' AND listed_name <> '')
+SELECT chart_name, listed_name, distance::INT AS distance, songs FROM near
+QUALIFY distance = min(distance) OVER (PARTITION BY chart_name) AND distance > 0"""
+
+ARTIST_WEEKLY_CHART_SQL = """
+WITH weekly AS (SELECT date_trunc('week', chart_date)::DATE AS week_start, artist_name, count(DISTINCT song_id) AS songs
+                FROM songs WHERE artist_name IS NOT NULL GROUP BY ALL),
+  ranked AS (SELECT *, rank() OVER (PARTITION BY week_start ORDER BY songs DESC) AS rank,
+                    week_start - 7 * row_number() OVER (PARTITION BY artist_name ORDER BY week_start)::INT AS since FROM weekly)
+SELECT r.week_start, r.artist_name, r.songs, r.rank, p.rank AS previous_rank,
+       row_number() OVER (PARTITION BY r.artist_name, r.since ORDER BY r.week_start) AS weeks_in_row
+FROM ranked r LEFT JOIN ranked p ON p.artist_name = r.artist_name AND p.week_start = r.week_start - 7"""

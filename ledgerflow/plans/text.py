@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import contains_any, contains_none
 from ledgerflow.operators.tokens import token_counts, token_rows
+from ledgerflow.operators.word_index import find_phrases, store_index
 from ledgerflow.sources.files import text_scan, text_sink
 from ledgerflow.sources.lake import Lake
 from ledgerflow.sources.tables import read_table
@@ -21,6 +22,8 @@ DIGITS = ["0", "1", "2"]        # keep tokens holding one of these ASCII digits
 SYLLABLE_KA = "ка"              # drop tokens holding this Cyrillic syllable
 PREFIX_A = "а"                  # keep tokens starting with lower-case Cyrillic a (U+0430)
 SIGNS = ["ъ", "ь"]              # drop tokens holding the hard or the soft sign
+# Phrases looked up by default.
+DEFAULT_PHRASES = ["река", "на берег", "в город", "e-mail"]
 
 LakeLike = Lake | str | None
 
@@ -84,3 +87,10 @@ def text_round_trip(spark: SparkSession, base_dir: str, lake: LakeLike = None) -
     path = lk.path("prose_text")
     text_sink(_lines(spark, base_dir), path, "value")
     return text_scan(spark, path)
+
+
+def phrase_search(spark: SparkSession, base_dir: str, phrases: list[str] | None = None, lake: Lake | str | None = None) -> DataFrame:
+    """Every place in the text lines where one of the phrases occurs, looked up in a stored index of all words."""
+    lk = lake if isinstance(lake, Lake) else Lake.for_session(spark, lake)
+    store_index(lk, read_table(spark, base_dir, "prose_lines"))
+    return find_phrases(lk, DEFAULT_PHRASES if phrases is None else phrases)

@@ -33,3 +33,13 @@ UNION ALL SELECT 'tokens_without_ka', count(*) FROM ({TOKENS_WITHOUT_KA_SQL})
 UNION ALL SELECT 'tokens_starting_a', count(*) FROM ({TOKENS_STARTING_A_SQL})
 UNION ALL SELECT 'tokens_without_signs', count(*) FROM ({TOKENS_WITHOUT_SIGNS_SQL})"""
 TEXT_ROUND_TRIP_SQL = "SELECT coalesce(value, '') AS value FROM prose_lines"
+
+_WORDS = r"[\p{L}\p{M}\p{Nd}]+"
+
+PHRASE_SEARCH_SQL = f"""
+WITH lines AS (SELECT line_id, list_transform(regexp_extract_all(value, '{_WORDS}'), lambda w: lower(w)) AS words FROM prose_lines
+               WHERE value IS NOT NULL),
+  places AS (SELECT line_id, words, unnest(generate_series(1, len(words))) AS pos FROM lines),
+  wanted AS (SELECT * FROM (VALUES ('река', ['река']), ('на берег', ['на', 'берег']), ('в город', ['в', 'город']), ('e-mail', ['e', 'mail'])) v(phrase, parts))
+SELECT phrase, line_id, pos::INT AS pos FROM places, wanted
+WHERE words[pos] = parts[1] AND words[pos:pos + len(parts) - 1] = parts"""

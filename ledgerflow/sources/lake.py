@@ -75,9 +75,12 @@ class Lake:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Write the table, replacing its previous contents, and return it read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
+    def replace(self, df: DataFrame, name: str, by: list[str] | None = None) -> DataFrame:
+        """Write the table, replacing its previous contents, and return it read back; partitioned when ``by`` is given."""
+        writer = df.write.mode("overwrite")
+        if by:
+            writer = writer.option("partitionOverwriteMode", "static").partitionBy(*by)
+        writer.parquet(self.path(name))
         return self.read(name)
 
     def replace_partitions(self, df: DataFrame, name: str, by: list[str]) -> None:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import bank, bank_sql, hr, hr_sql, music, music_sql, numbers, numbers_sql
+from ledgerflow.plans import bank, bank_sql, clients, hr, hr_sql, music, music_sql, numbers, numbers_sql
 from ledgerflow.plans import people, people_sql, run_changes, staff, staff_sql, text, text_sql
-from ledgerflow.streaming import account_landing, chart_totals, mart_refresh
+from ledgerflow.streaming import account_landing, chart_totals, extract_alerts, mart_refresh
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -70,6 +70,13 @@ CASES = [
     (staff.department_salary_stats, staff_sql.DEPARTMENT_SALARY_STATS_SQL),
     (people.people_phone_repair, people_sql.PEOPLE_PHONE_REPAIR_SQL),
     (staff.hr_csv_inferred_types, staff_sql.HR_CSV_INFERRED_TYPES_SQL),
+    (clients.wide_as_of, bank_sql.WIDE_AS_OF_SQL),
+    (clients.card_change_log, bank_sql.CARD_CHANGE_LOG_SQL),
+    (clients.client_balance_cube, bank_sql.CLIENT_BALANCE_CUBE_SQL),
+    (extract_alerts.missing_extract_alerts, bank_sql.MISSING_EXTRACT_ALERTS_SQL),
+    (music.misspelt_chart_artists, music_sql.MISSPELT_CHART_ARTISTS_SQL),
+    (music.artist_weekly_chart, music_sql.ARTIST_WEEKLY_CHART_SQL),
+    (text.phrase_search, text_sql.PHRASE_SEARCH_SQL),
 ]
 
 ORDERED = {hr.employee_age_stats, hr.struct_key_age_stats, people.union_city_stats}
