@@ -1,4 +1,4 @@
-"""Arrow batches that suit texts."""
+"""Arrow batches that suit texts, and names for columns in between."""
 
 from __future__ import annotations
 
@@ -30,3 +30,11 @@ def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A column name that the rows don't have yet."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -12,12 +12,12 @@ one weight matrix, and a batch of texts is scored by a single matrix product.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import in_text_batches
@@ -25,7 +25,7 @@ from ledgerflow.llm.batches import in_text_batches
 UNKNOWN = "und"
 GRAM_SIZES = 4
 FEATURES = 1 << 16
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 BLOCK_CHARS = 1 << 20
 BATCH = 32
 # Bounds of the labelled sample: texts per language, texts in all, and landmarks among them.
@@ -120,15 +120,13 @@ def _packed_cells(texts: pd.Series) -> pd.Series:
 def train_language_model(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """Learn from a bounded sample of distinct labelled texts, balanced over the languages.
 
-    Rows without text or language are left out.  The sample takes the texts
-    with the smallest hashes of each language, so it does not depend on how the
-    table is stored; only their packed n-gram cells (8 KB each) reach the driver.
+    Rows without text or language are left out.  The sample takes texts with small
+    hashes, one from each of ``SAMPLE_PER_LANGUAGE`` parts of a language, so it does not
+    depend on how the table is stored; only their packed n-gram cells (8 KB each) reach the driver.
     """
     texts = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    hashed = texts.select("language", F.xxhash64("text").alias("key")).distinct()
-    order = Window.partitionBy("language").orderBy("key")
-    chosen = (hashed.withColumn("nth", F.row_number().over(order))
-              .where(F.col("nth") <= SAMPLE_PER_LANGUAGE)
+    chosen = (texts.select("language", F.xxhash64("text").alias("key"))
+              .groupBy("language", F.pmod("key", F.lit(SAMPLE_PER_LANGUAGE)).alias("nth")).agg(F.min("key").alias("key"))
               .orderBy("nth", "language").limit(SAMPLE_TEXTS))
     sample = (texts.withColumn("key", F.xxhash64("text"))
               .join(F.broadcast(chosen), ["language", "key"])
@@ -150,6 +148,5 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced."""
-    return (in_text_batches(docs).withColumn("_found", language_of(F.col(text), model))
-            .withColumns({"lang_pred": F.col("_found.language"), "score": F.col("_found.score")})
-            .drop("_found"))
+    found = in_text_batches(docs).withColumn("lang_pred", language_of(F.col(text), model))
+    return found.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})

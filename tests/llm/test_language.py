@@ -34,10 +34,10 @@ def test_odd_rows(spark):
     texts = ["the cat and the dog sat on the mat", "der hund und die katze auf der matte"]
     labelled = [(texts[i % 2] + " x" * i, "en de".split()[i % 2]) for i in range(20)] + [(None, "en"), (texts[0], None), ("", "de")]
     model = train_language_model(spark.createDataFrame(labelled, "text string, lang string"))
-    rows = [(None, 1), ("", 1), ("123 !?", 1), (texts[0], 1), (texts[0], 1), (texts[1] + " und" * 400_000, 1)]
+    rows = [(None, 1), ("", 1), ("123 !?", 1), (texts[0], 1), (texts[0], 1), (texts[1] + " und" * 400_000, 1), ("½ ² 12", 1), ("①", 1)]
     docs = spark.createDataFrame(rows, "text string, lang_pred int")
     found = identify_language(docs, model).collect()
-    assert sorted(r.lang_pred for r in found) == ["de", "en", "en", "und", "und", "und"]
+    assert sorted(r.lang_pred for r in found) == ["de", "en", "en", *["und"] * 5]
     assert all(0 <= r.score <= 1 for r in found)
     nothing = train_language_model(docs.select("text", F.lit(None).cast("string").alias("lang")))
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
