@@ -21,15 +21,41 @@ from ledgerflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep documents written in some language; ``lang`` becomes the one found, also where it was unknown."""
-    found = identify_language(docs, train_language_model(docs))
+    """Keep documents written in some language; ``lang`` becomes the one found, also where it was unknown.
+
+    If no document says its language, all with letters stay as they are.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents, each once and with an id of its own.
+
+    Rows that repeat both id and text are dropped.  Texts without id or with that of
+    another text get an id made of both, above all ordinary ones.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs
+    own = docs.dropDuplicates(["doc_id", "text"])
+    shared = own.groupBy("doc_id").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("doc_id", F.lit(True).alias("_shared"))
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    return (own.join(shared, "doc_id", "left")
+            .withColumn("doc_id", F.when(F.col("_shared") | F.col("doc_id").isNull(), made).otherwise(F.col("doc_id"))).select(docs.columns))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: five-word shingles, similarity 0.8."""
-    kept = near_duplicates(docs, Lake.for_session(spark)).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    lake = Lake.for_session(spark)
+    clear = identified(docs)
+    if clear is not docs:
+        clear = lake.replace(clear, "identified")
+    kept = near_duplicates(clear, lake).where("kept").select("doc_id")
+    return clear.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
