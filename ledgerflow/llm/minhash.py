@@ -7,9 +7,12 @@ signature that candidates are compared by.  Equal bits also arise by chance,
 which the similarity estimate corrects for.  Pairs whose estimate leaves the
 threshold within reach are confirmed on the full shingle sets.
 
-No step lists the pairs of a group.  Documents with equal sets are one node;
-members of a band point to its smallest document; and the clusters that arise
-are compared block by block, each block returning one link per document.
+No step lists the pairs of a group.  Documents with equal sets are one node,
+and members of a band point to its smallest document.  The clusters that arise
+are cut into blocks.  Each document is compared with its own block and with the
+cluster's pivots, those that resemble most others.  That links nearly all that
+belong together, so only documents still apart from a cluster's largest group
+are compared with all of it, and work grows with a cluster's size, not its square.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import in_text_batches
@@ -28,9 +31,11 @@ PERMUTATIONS = 180
 BITS = 2
 # Chance that two documents just at the threshold share no band.
 MISSED = 1e-6
-# Most shingles and documents, on average, that one task compares: two blocks of half as many.
-BLOCK_SHINGLES = 2_000_000
-BLOCK_DOCUMENTS = 4_000
+# Most shingles and documents of a block, on average; a task compares two blocks at most.
+BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCUMENTS = 2_000
+# Documents of a cluster that are compared with all of its blocks.
+PIVOTS = 200
 COLUMNS = 512
 # Rows of a block's square matrices that are computed at a time, so that only results have its full size.
 STRIP = 256
@@ -129,19 +134,23 @@ def smallest_reachable(linked: np.ndarray) -> np.ndarray:
         first = reached
 
 
-def _confirmed_links(percent: int):
-    """Links within one pair of blocks, each document to the smallest one it reaches there."""
-    threshold = percent / 100
-    slack = 6 * np.sqrt(0.25 / PERMUTATIONS) / (1 - 2.0 ** -BITS)
+def _likely_links(percent: int):
+    """Documents that may be linked with one of another group, and with how many, judged by signatures."""
+    reach = percent / 100 - 6 * np.sqrt(0.25 / PERMUTATIONS) / (1 - 2.0 ** -BITS)
+
+    def likely(rows: pd.DataFrame) -> pd.DataFrame:
+        signatures = np.frombuffer(b"".join(rows["low"]), dtype=np.uint64).reshape(len(rows), -1)
+        groups = rows["group"].to_numpy()
+        near = np.concatenate([((estimated_similarity(signatures[part], signatures) >= reach)
+                                & (groups[part, None] != groups)).sum(axis=1) for part in strips(len(rows))])
+        return rows.assign(near=near).loc[near > 0, ["component", "first", "second", "id", "near"]]
+    return likely
+
 
+def _confirmed_links(percent: int):
+    """Links among the documents compared, each to the smallest one it reaches there."""
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
-        signatures = np.frombuffer(b"".join(rows["low"]), dtype=np.uint64).reshape(len(rows), -1)
-        near = np.concatenate([(estimated_similarity(signatures[part], signatures) >= threshold - slack).sum(axis=1)
-                               for part in strips(len(rows))])
-        rows = rows[near > 1].reset_index(drop=True)  # each is near itself
-        if len(rows) < 2:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
         common, sizes = common_counts(sets), np.array([len(s) for s in sets])
         linked = np.concatenate([100 * common[part].astype(np.int64) >= percent * (sizes[part, None] + sizes - common[part])
@@ -152,6 +161,35 @@ def _confirmed_links(percent: int):
     return links
 
 
+def _links_to_pivots(members: DataFrame, likely) -> DataFrame:
+    """Comparisons of every document with its block and with the pivots of its cluster."""
+    resemblance = Window.partitionBy("component").orderBy(F.desc("near"), "id")
+    wide = members.where("blocks > 1").select("component", "id", F.col("id").alias("group"), "low",
+                                              F.col("block").alias("first"), F.col("block").alias("second"))
+    pivots = (likely(wide).withColumn("place", F.row_number().over(resemblance)).where(F.col("place") <= PIVOTS)
+              .select("id", F.lit(True).alias("pivot")))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return (members.join(pivots, "id", "left")
+            .withColumn("first", F.explode(F.when(F.col("pivot"), everywhere).otherwise(F.array("block"))))
+            .select("component", "id", F.col("id").alias("group"), "low", "first", F.col("first").alias("second")))
+
+
+def _links_still_missing(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Comparisons of the documents outside the largest group of their cluster with all of the cluster."""
+    grouped = (members.where("blocks > 1").join(groups.select("node", F.col("component").alias("group")), F.col("id") == F.col("node"), "left")
+               .withColumn("group", F.coalesce("group", "id")))
+    sizes = grouped.groupBy("component", "group").agg(F.count("*").alias("size"))
+    largest = (sizes.groupBy("component").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
+                                              (1 - F.max("size") / F.sum("size")).alias("apart")).where("apart > 0"))
+    placed = (grouped.join(largest, "component").withColumn("parts", F.ceil(F.col("apart") * F.col("blocks")))
+              .withColumn("part", F.pmod(F.xxhash64("id"), "parts")))
+    zero = F.lit(0).cast("long")
+    with_parts = F.transform(F.sequence(zero, F.col("parts") - 1), lambda part: F.struct(part.alias("first"), F.col("block").alias("second")))
+    with_blocks = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda block: F.struct(F.col("part").alias("first"), block.alias("second")))
+    met = F.when(F.col("group") == F.col("largest"), with_parts).otherwise(F.array_union(with_parts, with_blocks))
+    return placed.select("component", "id", "group", "low", F.explode(met).alias("met")).select("component", "id", "group", "low", "met.*")
+
+
 def near_duplicates(docs: DataFrame, lake: Lake, size: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
@@ -193,16 +231,25 @@ def near_duplicates(docs: DataFrame, lake: Lake, size: int = 5, percent: int = 8
     clusters = lake.replace(clusters, "clusters")
 
     members = nodes.select("id", "n", "low").dropDuplicates(["id"]).join(clusters, F.col("id") == F.col("node"))
-    blocks = members.groupBy("component").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS) * 2).alias("blocks"))
-    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
-    placed = (members.join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-              .join(source, "id"))
-    compared = (placed.select("component", "id", "low", "block", "blocks", F.pandas_udf(sets, "binary")("text").alias("shingles"))
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .groupBy("component", F.least("block", "other"), F.greatest("block", "other"))
-                .applyInPandas(_confirmed_links(percent), "a long, b long"))
-    reached = connected_components(compared, lake, "documents")
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
+    members = lake.replace(members.join(blocks, "component").select(
+        "component", "id", "low", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "members")
+
+    def likely(compared: DataFrame) -> DataFrame:
+        return compared.groupBy("component", "first", "second").applyInPandas(
+            _likely_links(percent), "component long, first long, second long, id long, near long")
+
+    def confirmed(compared: DataFrame) -> DataFrame:
+        return (likely(compared).join(source, "id")
+                .select("component", "first", "second", "id", F.pandas_udf(sets, "binary")("text").alias("shingles"))
+                .groupBy("component", "first", "second").applyInPandas(_confirmed_links(percent), "a long, b long"))
+
+    reached = connected_components(confirmed(_links_to_pivots(members, likely)), lake, "groups")
+    if not members.where("blocks > 1").isEmpty():
+        missing = confirmed(_links_still_missing(members, reached))
+        reached = connected_components(reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(missing),
+                                       lake, "documents")
 
     named = classes.join(reached, F.col("first") == F.col("node"), "left").select(
         "content", F.coalesce("component", "first").alias("component_id"))

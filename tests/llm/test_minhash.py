@@ -81,3 +81,18 @@ def test_blocks_larger_than_a_strip(monkeypatch):
     linked = np.zeros((32, 32), dtype=bool)
     linked[order[:29], order[1:30]] = linked[order[1:30], order[:29]] = True
     assert minhash.smallest_reachable(linked).tolist() == [0] * 30 + [30, 31]
+
+
+def test_copies_of_one_text_are_not_compared_with_all_others(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 8)
+    compared, missing = [], minhash._links_still_missing
+
+    def counted(*args):
+        compared.append(missing(*args).count())
+        return missing(*args)
+
+    monkeypatch.setattr(minhash, "_links_still_missing", counted)
+    words = [f"w{i}" for i in range(200)]  # each copy differs from the original in one place, from other copies in two
+    docs = [(i + 1, " ".join(words[:3 * i] + [f"x{i}"] + words[3 * i + 1:])) for i in range(1, 60)] + [(99, " ".join(words))]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), Lake.for_session(spark), 5, 94).collect()
+    assert {r.component_id for r in found} == {2} and compared == [0]
