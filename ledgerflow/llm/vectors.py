@@ -4,10 +4,12 @@ Each pass orders all vectors by random bits, the signs of their products with
 random directions, so that similar vectors tend to stand near one another.  Only
 neighbours within a window are compared.  What one pass separates, another
 brings together: the verified links of all passes are united.  The more vectors
-there are, the more bits tell neighbours apart, so the number of passes grows with
-the table and keeps the chance to miss a pair below a bound.  Within the groups
-found, every vector is then compared with every other, block by block, which
-counts the links exactly even where a group is larger than any window.
+there are, the more bits tell neighbours apart, and the more they crowd in one
+direction, the fewer bits do.  So a sample of the vectors shows how often a pass
+brings a pair together, and the number of passes keeps the chance to miss one below
+a bound.  The passes carry vectors in half precision.  Within the groups
+found, every vector is then compared with every other in double precision, block
+by block, which tells the links exactly even where a group is larger than any window.
 """
 
 from __future__ import annotations
@@ -28,11 +30,17 @@ LEAST_PASSES = 20
 # Highest chance that all passes miss an isolated pair whose cosine is the threshold.
 MISSED = 0.001
 BITS = 32
+# Most that half precision changes the cosine of two vectors by.
+ROUNDING = 0.001
 WINDOW = 1024
 BLOCK = 4096
 SEED = 11
+# Vectors, on average, that the chance of a pass is measured on, pairs made from them, and passes tried.
+SAMPLE = 4096
+TRIAL_PAIRS = 512
+TRIALS = 48
 EDGE_COLUMNS = ["a", "b", "border", "id", "pass", "size", "vector"]
-EDGES = "a long, b long, border int, id long, pass int, size int, vector array<double>"
+EDGES = "a long, b long, border int, id long, pass int, size int, vector binary"
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -42,19 +50,71 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def passes_needed(count: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold is missed with a chance of ``MISSED`` at most.
+def halves(vectors: pd.Series) -> pd.Series:
+    """The vectors, scaled to length 1, in half precision."""
+    out = np.empty(len(vectors), dtype=object)
+    sizes = vectors.map(len)
+    for size in sizes.unique():
+        chosen = np.flatnonzero(sizes == size)
+        for at, row in zip(chosen, unit_rows(vectors.iloc[chosen]).astype(np.float16)):
+            out[at] = row.tobytes()
+    return pd.Series(out)
+
 
-    A pass brings a pair together if the bits that part the table into windows
-    agree; each does with a chance that follows from the angle between the two.
+def even_chance(count: int, threshold: float) -> float:
+    """Chance that a pass brings a pair at the threshold together among vectors spread evenly.
+
+    The bits that part the table into windows must agree; each does with a chance
+    that follows from the angle between the two.
     """
     bits = min(max(math.ceil(math.log2(max(count, 1) / WINDOW)), 0), BITS)
-    together = (1 - math.acos(min(max(threshold, 0.0), 1.0)) / math.pi) ** bits
+    return (1 - math.acos(min(max(threshold, 0.0), 1.0)) / math.pi) ** bits
+
+
+def measured_chance(units: np.ndarray, count: int, threshold: float) -> float:
+    """The same chance among vectors spread like the sample ``units``, of a table of ``count``.
+
+    Partners at the threshold are made for some of the sample.  Trial passes tell
+    what share of the table comes to stand between the two.  Windows too small for
+    the sample to show are judged by how the chance falls from larger to smaller ones.
+    """
+    rng = np.random.default_rng(SEED)
+    some = units[:TRIAL_PAIRS]
+    aside = rng.normal(size=some.shape)
+    aside -= (aside * some).sum(axis=1, keepdims=True) * some
+    partners = threshold * some + math.sqrt(1 - threshold ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    between = []
+    for _ in range(TRIALS):
+        directions = rng.normal(size=(units.shape[1], BITS))
+        keys, others = ((rows @ directions > 0) @ (1 << np.arange(BITS, dtype=np.int64))[::-1] for rows in (units, partners))
+        order = np.sort(keys)
+        between.append(np.abs(np.searchsorted(order, keys[:len(some)]) - np.searchsorted(order, others)) / len(units))
+    together = lambda share: max(float(np.mean(np.array(between) <= share)), 1e-6)
+    window, least = WINDOW / count, 16 / len(units)
+    if window >= least:
+        return together(window)
+    fall = math.log(together(8 * least) / together(least), 8)
+    return together(least) * (window / least) ** fall
+
+
+def passes_needed(count: int, threshold: float, sample: np.ndarray | None = None) -> int:
+    """Passes after which a pair at the threshold is missed with a chance of ``MISSED`` at most."""
+    together = even_chance(count, threshold)
+    if sample is not None and len(sample) and sample.shape[1] > 1 and count > WINDOW:
+        together = min(together, measured_chance(sample, count, threshold))
     if together == 1:
         return LEAST_PASSES
     return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-together)))
 
 
+def sampled_units(nodes: DataFrame, count: int) -> np.ndarray:
+    """About ``SAMPLE`` of the vectors, chosen by a hash of their id, those of the commonest size."""
+    chosen = nodes.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(-(-count // SAMPLE) or 1)) == 0)
+    vectors = pd.Series([row[0] for row in chosen.select("vector").collect()], dtype=object)
+    sizes = vectors.map(len)
+    return unit_rows(vectors[sizes == sizes.mode()[0]]) if len(vectors) else np.zeros((0, 0))
+
+
 def pass_keys(vectors: pd.Series, passes: int) -> pd.Series:
     """For each vector one key per pass: the size and the signs, as a number that sorts by them."""
     out = np.empty(len(vectors), dtype=object)
@@ -82,11 +142,11 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links among neighbours of the same pass and size: each vector to the smallest one it reaches."""
+    """Likely links among neighbours of the same pass and size: each vector to the first one it reaches."""
     found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
     for _, group in rows.groupby(["pass", "size"]):
-        units = unit_rows(group["vector"])
-        linked = units @ units.T >= threshold
+        units = np.frombuffer(b"".join(group["vector"]), dtype=np.float16).reshape(len(group), -1).astype(np.float32)
+        linked = units @ units.T >= threshold - ROUNDING
         near = np.flatnonzero(linked.sum(axis=1) > 1)
         ids = group["id"].to_numpy()[near]
         pairs = pd.DataFrame({"a": ids, "b": ids[smallest_reachable(linked[np.ix_(near, near)])]}, dtype="int64")
@@ -120,17 +180,16 @@ def _border_links(threshold: float):
 
 
 def _count_links(threshold: float):
-    """Vectors linked with each one, within a block or between two."""
+    """Vectors linked with each one, within a block or between two, and the smallest id it reaches there."""
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        units, copies, ids = unit_rows(rows["vector"]), rows["copies"].to_numpy(), rows["id"]
-        first = (rows["block"] == rows["low"]).to_numpy()
-        if rows["low"].iat[0] == rows["high"].iat[0]:
-            linked = units @ units.T >= threshold
-            np.fill_diagonal(linked, False)
-            return pd.DataFrame({"id": ids, "links": linked @ copies})
-        linked = units[first] @ units[~first].T >= threshold
-        return pd.DataFrame({"id": pd.concat([ids[first], ids[~first]]),
-                             "links": np.concatenate([linked @ copies[~first], linked.T @ copies[first]])})
+        rows = rows.sort_values("id", ignore_index=True)
+        units, ids, block = unit_rows(rows["vector"]), rows["id"].to_numpy(), rows["block"].to_numpy()
+        linked = units @ units.T >= threshold
+        np.fill_diagonal(linked, False)
+        low = ids[smallest_reachable(linked)]
+        if rows["low"].iat[0] != rows["high"].iat[0]:
+            linked &= block[:, None] != block  # those within a block are counted there
+        return pd.DataFrame({"id": ids, "links": linked @ rows["copies"].to_numpy(), "first": low})
     return count
 
 
@@ -148,13 +207,14 @@ def near_vectors(vectors: DataFrame, lake: Lake, threshold: float = 0.9, vec_id:
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0), F.lit(False)) & F.col("id").isNotNull()
     classes = rows.where(usable).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = lake.replace(classes, "vectors")
-    passes = passes_needed(nodes.count(), threshold)
+    count = nodes.count()
+    passes = passes_needed(count, threshold, sampled_units(nodes, count))
 
     def keys_of(vectors: pd.Series) -> pd.Series:
         return pass_keys(vectors, passes)
 
     keys = F.pandas_udf(keys_of, "array<long>")("vector")
-    ordered = (nodes.select("id", "vector", F.size("vector").alias("size"), F.posexplode(keys).alias("pass", "key"))
+    ordered = (nodes.select("id", F.pandas_udf(halves, "binary")("vector").alias("vector"), F.size("vector").alias("size"), F.posexplode(keys).alias("pass", "key"))
                .repartitionByRange("pass", "size", "key").sortWithinPartitions("pass", "size", "key")
                .withColumn("part", F.spark_partition_id()))
     found = lake.replace(ordered.mapInPandas(_window_links(threshold), EDGES), "neighbours")
@@ -170,8 +230,10 @@ def near_vectors(vectors: DataFrame, lake: Lake, threshold: float = 0.9, vec_id:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("component", "id", "vector", "copies", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
-    links = (placed.groupBy("component", "low", "high").applyInPandas(_count_links(threshold), "id long, links long")
-             .groupBy("id").agg(F.sum("links").alias("links")))
+    counted = lake.replace(placed.groupBy("component", "low", "high").applyInPandas(
+        _count_links(threshold), "id long, links long, first long"), "links")
+    links = counted.groupBy("id").agg(F.sum("links").alias("links"))
+    groups = connected_components(counted.select(F.col("id").alias("a"), F.col("first").alias("b")), lake, "linked")
 
     known = (nodes.select("id", "vector", "copies").join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
              .select("vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

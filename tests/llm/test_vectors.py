@@ -44,11 +44,31 @@ def test_passes_grow_with_the_table(count):
     assert (1 - together) ** vectors.passes_needed(count, 0.9) <= 0.001
 
 
+@pytest.mark.parametrize("among_others", [0.0, 0.8])
+def test_pairs_are_found_in_crowded_tables(among_others):
+    rng = np.random.default_rng(7)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = np.sqrt(1 - among_others) * unit(rng.normal(size=(60_000, 32)))
+    rows[:, 0] += np.sqrt(among_others)  # so high is the cosine of any two, on average
+    rows = unit(rows)
+    aside = rng.normal(size=(500, 32))
+    aside = unit(aside - (aside * rows[:500]).sum(axis=1, keepdims=True) * rows[:500])
+    rows = np.vstack([rows, 0.9 * rows[:500] + np.sqrt(1 - 0.9 ** 2) * aside])
+    passes = vectors.passes_needed(len(rows), 0.9, rows[rng.choice(len(rows), vectors.SAMPLE)])
+    found = np.zeros(500, dtype=bool)
+    for _ in range(passes):
+        keys = (rows @ rng.normal(size=(32, vectors.BITS)) > 0) @ (1 << np.arange(vectors.BITS))[::-1]
+        window = np.argsort(np.argsort(keys, kind="stable")) // vectors.WINDOW
+        found |= np.abs(window[:500] - window[-500:]) <= 1
+    assert found.mean() >= 0.99
+
+
 def test_windows_ignore_batches_and_partitions():
     rng = np.random.default_rng(5)
     rows = pd.DataFrame({"id": range(3000), "vector": list(rng.normal(size=(3000, 16))), "size": 16, "pass": 0, "part": 0})
     for a, b in [(100, 1100), (1500, 2400)]:
         rows.at[b, "vector"] = rows.at[a, "vector"]
+    rows["vector"] = vectors.halves(rows["vector"])
     expected = {(1100, 100), (2400, 1500)}
     links = vectors._window_links(0.99)
     pairs = lambda found: {(int(a), int(b)) for a, b in zip(found["a"], found["b"])}
