@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 date-time with optional seconds and fraction, and a mandatory offset: Z, +hh, +hhmm or +hh:mm.
 ISO_INSTANT_PATTERN = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(?:(Z)|([+-]\d{2})(?::?(\d{2}))?)\z"
+# The form without omissions, which Spark casts as it is; nearly all stamps have it.
+COMPLETE_INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,9 +28,9 @@ def parse_instant(stamp: str | Column) -> Column:
     c = _col(stamp)
     part = lambda group, default: F.when(F.regexp_extract(c, ISO_INSTANT_PATTERN, group) == "", default).otherwise(
         F.regexp_extract(c, ISO_INSTANT_PATTERN, group))
-    full = c.rlike(r":\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z") & c.rlike(r"T\d{2}:\d{2}:\d{2}")
     spelled_out = F.concat(part(1, ""), part(2, ":00"), part(4, "+00"), F.lit(":"), part(5, "00"))
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.when(full, c).otherwise(spelled_out).try_cast("timestamp"))
+    return (F.when(c.rlike(COMPLETE_INSTANT_PATTERN), c.try_cast("timestamp"))
+            .when(c.rlike(ISO_INSTANT_PATTERN), spelled_out.try_cast("timestamp")))
 
 
 def to_utc(run: str | datetime) -> datetime:

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, S
                                StructType, TimestampType)
 
 from ledgerflow.functions.bands import contiguous_band, gap_band
-from ledgerflow.functions.instants import (instant_literal, instant_micros, stamped_at, table_suffix,
+from ledgerflow.functions.instants import (instant_literal, instant_micros, stamp_prefilter, table_suffix,
                                             utc_partition_values)
 from ledgerflow.operators.marts import (MART_COLUMNS, approx_amount_quantiles as _quantiles,
                                         approx_distinct_clients as _distinct_clients,
@@ -89,9 +89,12 @@ def staged_all_runs(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _raw_sources(spark: SparkSession, base_dir: str, run: str | datetime | None = None) -> list[DataFrame]:
-    """The source tables in join order, or one run's rows of them, for finding hot customers by ``guid``."""
+    """The source tables in join order, or their rows of a run's days, for finding hot customers by ``guid``.
+
+    Rows of other runs only make the search find more; the stamps are parsed once, by the join itself.
+    """
     tables = [read_table(spark, base_dir, EXTRACTS[n][0]) for n in ("card", "person", "address", "account")]
-    return tables if run is None else [t.where(stamped_at("ts_created", run)) for t in tables]
+    return tables if run is None else [t.where(stamp_prefilter("ts_created", run)) for t in tables]
 
 
 def run_wide(spark: SparkSession, base_dir: str, run: str | datetime) -> DataFrame:
@@ -237,7 +240,7 @@ def _in_range(first: str | datetime, last: str | datetime) -> F.Column:
     return hours & F.col("run").between(instant_micros(first), instant_micros(last))
 
 
-def _read_mart(lake: Lake, first: str | datetime, last: str | datetime) -> DataFrame:
+def read_mart(lake: Lake, first: str | datetime, last: str | datetime) -> DataFrame:
     if not lake.exists(MART):
         return lake.spark.createDataFrame([], MART_SCHEMA)
     return lake.read(MART, MART_STORED_SCHEMA).where(_in_range(first, last)).select(*MART_COLUMNS)
@@ -267,7 +270,7 @@ def store_mart(lake: Lake, wide: DataFrame, first: str | datetime,
         lake.replace_partition(mart, MART, run_folder(first))
     else:
         lake.replace_partitions(mart, MART, STORED_PARTS)
-    return _read_mart(lake, first, last or first)
+    return read_mart(lake, first, last or first)
 
 
 def balance_mart(spark: SparkSession, base_dir: str, run: str = DEFAULT_RUN,
@@ -325,7 +328,7 @@ def backfill_marts(lake: Lake, start: str | datetime, end: str | datetime,
     have no history are emptied, and all others outside it stay as they are.
     """
     if not lake.exists(HISTORY):
-        return _read_mart(lake, start, end)
+        return read_mart(lake, start, end)
     clear_marts_without_history(lake, _in_range(start, end))
     return store_mart(lake, lake.read(HISTORY, history_schema).where(_in_range(start, end)), start, end)
 

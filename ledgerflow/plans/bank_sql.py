@@ -313,3 +313,20 @@ SELECT due.ts AS run_instant, t.table_name
 FROM due CROSS JOIN (VALUES ('person'), ('card'), ('person_adress'), ('account')) t(table_name)
   LEFT JOIN seen ON seen.ts = due.ts AND seen.table_name = t.table_name
 WHERE seen.ts IS NULL"""
+
+FORMER_CLIENT_ERASURE_SQL = f"""WITH {_STAGED_ALL},
+  extracts AS (
+    SELECT 'person' AS table_name, guid, {_instant('ts_created')} AS i, false AS header FROM person
+    UNION ALL SELECT 'card', guid, {_instant('ts_created')}, false FROM card
+    UNION ALL SELECT 'person_adress', guid, {_instant('ts_created')}, false FROM person_adress
+    UNION ALL SELECT 'account', guid, {_instant('ts_created')},
+                     guid IS NOT DISTINCT FROM 'guid' AND account IS NOT DISTINCT FROM 'account' FROM account),
+  latest AS (SELECT max(ts_created) AS t FROM wide_all),
+  former AS (
+    SELECT guid FROM extracts, latest WHERE guid IS NOT NULL AND t IS NOT NULL
+    GROUP BY guid, t HAVING coalesce(max(i) < t, true)),
+  stored AS (SELECT * FROM extracts UNION ALL SELECT 'wide_history', guid, ts_created, false FROM wide_all),
+  marked AS (
+    SELECT s.*, f.guid IS NOT NULL AND NOT s.header AS gone FROM stored s LEFT JOIN former f ON s.guid = f.guid)
+SELECT table_name, i AS run_instant, count_if(gone) AS erased_rows, count_if(NOT gone) AS kept_rows
+FROM marked GROUP BY ALL"""

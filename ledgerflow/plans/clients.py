@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 from itertools import product
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.instants import utc_parts
 from ledgerflow.functions.text import folded_name
 from ledgerflow.operators.card_log import one_row_per_card, store_all_runs, stored_changes
+from ledgerflow.operators.clusters import with_clusters
 from ledgerflow.operators.skew import skew_safe_inner_join
 from ledgerflow.operators.snapshots import EXTRACTS
 from ledgerflow.operators.wide import PART_COLUMNS
-from ledgerflow.plans.bank import HISTORY, HISTORY_SCHEMA, all_runs_wide, build_history, staged_all_runs, with_run
+from ledgerflow.plans.bank import (HISTORY, HISTORY_SCHEMA, all_runs_wide, batch_completeness, build_history, run_wide,
+                                   staged_all_runs, with_run)
 from ledgerflow.session import use_utc
 from ledgerflow.sources.lake import Lake
 
@@ -122,3 +125,20 @@ def card_change_log(spark: SparkSession, base_dir: str, lake: Lake | str | None
     cards = staged_all_runs(spark, base_dir, "card").withColumnRenamed("ts_created", "run_instant")
     store_all_runs(lk, one_row_per_card(cards.where(F.unix_micros("run_instant") % 7_200_000_000 == 0), "run_instant"))
     return stored_changes(lk)
+
+
+def client_clusters(spark: SparkSession, base_dir: str, run: str | datetime | None = None, k: int = 5,
+                    lake: Lake | str | None = None) -> DataFrame:
+    """Clients of a run, by default the latest with wide rows, in ``k`` groups of similar balance and age.
+
+    A client's balance is the sum of its distinct cards.  Clients without a known
+    balance or age are left out.
+    """
+    use_utc(spark)
+    if run is None:
+        latest = batch_completeness(spark, base_dir).where("wide_rows > 0").agg(F.max(F.unix_micros("run_instant"))).first()[0]
+        run = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=latest or 0)
+    cards = run_wide(spark, base_dir, run).groupBy("guid", "card_id").agg(F.max("amount").alias("amount"), F.max("age").alias("age"))
+    clients = cards.groupBy("guid").agg(F.sum("amount").cast("decimal(24,2)").alias("balance"), F.max("age").cast("int").alias("age"))
+    lk = _lake(spark, lake)
+    return with_clusters(lk.replace(clients.dropna(), "clients"), ["balance", "age"], k, lk)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import bank, bank_sql, clients, hr, hr_sql, music, music_sql, numbers, numbers_sql
+from ledgerflow.plans import bank, bank_sql, clients, erasure, hr, hr_sql, music, music_sql, numbers, numbers_sql
 from ledgerflow.plans import people, people_sql, run_changes, staff, staff_sql, text, text_sql
 from ledgerflow.streaming import account_landing, chart_totals, extract_alerts, mart_refresh
 from tests.oracle import assert_same_rows
@@ -73,6 +73,7 @@ CASES = [
     (clients.wide_as_of, bank_sql.WIDE_AS_OF_SQL),
     (clients.card_change_log, bank_sql.CARD_CHANGE_LOG_SQL),
     (clients.client_balance_cube, bank_sql.CLIENT_BALANCE_CUBE_SQL),
+    (erasure.former_client_erasure, bank_sql.FORMER_CLIENT_ERASURE_SQL),
     (extract_alerts.missing_extract_alerts, bank_sql.MISSING_EXTRACT_ALERTS_SQL),
     (music.misspelt_chart_artists, music_sql.MISSPELT_CHART_ARTISTS_SQL),
     (music.artist_weekly_chart, music_sql.ARTIST_WEEKLY_CHART_SQL),
