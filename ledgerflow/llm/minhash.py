@@ -34,6 +34,10 @@ MISSED = 1e-6
 # Most shingles and documents of a block, on average; a task compares two blocks at most.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 2_000
+# Clusters of fewer documents are compared together, about so many documents at a time: most have two or three,
+# and a call for each would take longer than its comparisons.
+SMALL_CLUSTER = 32
+PACKED_DOCUMENTS = 64
 # Documents of a cluster that are compared with all of its blocks.
 PIVOTS = 200
 COLUMNS = 512
@@ -232,12 +236,17 @@ def near_duplicates(docs: DataFrame, lake: Lake, size: int = 5, percent: int = 8
 
     members = nodes.select("id", "n", "low").dropDuplicates(["id"]).join(clusters, F.col("id") == F.col("node"))
     blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"),
+        ((F.count("*") < SMALL_CLUSTER) & (F.sum("n") < BLOCK_SHINGLES / PACKED_DOCUMENTS)).alias("small"))
+    pack = -1 - F.pmod(F.xxhash64("component"), F.lit(clusters.count() // PACKED_DOCUMENTS + 1))
     members = lake.replace(members.join(blocks, "component").select(
-        "component", "id", "low", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "members")
+        F.when(F.col("small"), pack).otherwise(F.col("component")).alias("component"),
+        "id", "low", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "members")
+    # Signatures are few bytes for the work they make, so tasks are not merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def likely(compared: DataFrame) -> DataFrame:
-        return compared.groupBy("component", "first", "second").applyInPandas(
+        return compared.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(
             _likely_links(percent), "component long, first long, second long, id long, near long")
 
     def confirmed(compared: DataFrame) -> DataFrame:
