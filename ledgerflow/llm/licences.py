@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.licence_texts import FULL_TEXTS, NAMES, NOTICES
+from ledgerflow.llm.licence_texts import FULL_TEXT_DIGESTS, FULL_TEXTS, NAMES, NOTICES
 
 # Spellings that licences use interchangeably, after lower-casing: the first form becomes the second.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization",
@@ -48,8 +48,10 @@ def known_licences(spark: SparkSession, more: list[tuple[str, str]] = ()) -> Dat
     """``digest, licence, full_text`` of the known texts and notices; ``more`` adds ``(licence, text)`` pairs."""
     notices = [(licence, notice.format(name)) for licence, name in NAMES for notice in NOTICES]
     texts = [(*pair, True) for pair in (*FULL_TEXTS, *more)] + [(*pair, False) for pair in notices]
+    long_texts = spark.createDataFrame(FULL_TEXT_DIGESTS, "licence string, digest string")
     return (spark.createDataFrame(texts, "licence string, text string, full_text boolean")
             .select(_digest(F.array_join(_lines(F.col("text")), " ")).alias("digest"), "licence", "full_text")
+            .union(long_texts.select("digest", "licence", F.lit(True)))
             .groupBy("digest").agg(F.min("licence").alias("licence"), F.max("full_text").alias("full_text")))
 
 

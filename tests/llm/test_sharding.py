@@ -34,3 +34,9 @@ def test_few_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     assert sorted((r.shard, r.slot) for r in shuffled_shards(docs, Lake.for_session(spark), 5).collect()) == [(0, 0), (1, 0)]
     assert shuffled_shards(docs.limit(0), Lake.for_session(spark), 5).count() == 0
+
+
+def test_rows_without_id_and_a_column_named_like_the_bucket(spark):
+    docs = spark.createDataFrame([(None, f"text {n}", n) for n in range(300)], "doc_id long, text string, _bucket int")
+    found = shuffled_shards(docs, Lake.for_session(spark), 3, bucket_bytes=2000).collect()
+    assert sorted(r._bucket for r in found) == list(range(300)) and {r.shard for r in found} == {0, 1, 2}
