@@ -52,14 +52,15 @@ def nearest_texts(searched: DataFrame, listed: DataFrame) -> DataFrame:
     """``text, listed, distance``: for each searched text the listed ones nearest to it, if near enough.
 
     Both frames have one string column of distinct texts without NULLs.  Equal
-    distances give several rows.
+    distances give several rows.  A text has about a hundred keys, of which Spark's
+    size estimate knows nothing, so they are joined by shuffle and never broadcast.
     """
     def keyed(texts: DataFrame, name: str, keys_of) -> DataFrame:
         make = F.pandas_udf(lambda values: values.map(lambda text: list(keys_of(text))), "array<string>")
         named = texts.toDF(name)
         return named.select(name, F.explode(make(name)).alias("key")).select(name, F.xxhash64("key").alias("key"))
 
-    pairs = keyed(searched, "text", searched_keys).join(keyed(listed, "listed", listed_keys), "key")
+    pairs = keyed(searched, "text", searched_keys).join(keyed(listed, "listed", listed_keys).hint("merge"), "key")
     near = (pairs.select("text", "listed").distinct()
             .withColumn("distance", F.levenshtein("text", "listed", MOST_EDITS)).where("distance >= 0"))
     nearest = F.min("distance").over(Window.partitionBy("text"))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.card_log import cards_of_run, one_row_per_card, store_all_runs, store_run, stored_changes
 from ledgerflow.operators.spelling import SHORT, nearest_texts
@@ -104,6 +105,12 @@ def test_nearest_texts_match_all_pairs(spark, length):
     assert {tuple(r) for r in nearest_texts(frame(searched), frame(listed)).collect()} == expected
 
 
+def test_spelling_keys_are_not_broadcast(spark, capsys):
+    names = spark.range(50).select(F.col("id").cast("string").alias("name"))
+    nearest_texts(names, names).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_phrases_in_lines(spark, scratch):
     lake = Lake(spark, scratch)
     lines = {1: "to be, or not to be", 2: "TO-BE to be to", 3: None, 4: "", 5: "Ёлка елка  ёлка", 6: "a a a"}
