@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.instants import utc_parts
@@ -96,6 +96,30 @@ def distinct_clients_by_range(spark: SparkSession, base_dir: str, lake: Lake | s
     return clients_by_range(lk)
 
 
+def subtotals(group: str) -> Column:
+    """The group itself and its subtotals, in which some of its values are NULL."""
+    return F.array(*(F.struct(*(F.when(F.lit(kept), F.col(f"{group}.{c}")).alias(c) for c, kept in zip(GROUPS, some)))
+                     for some in product([True, False], repeat=len(GROUPS))))
+
+
+def members_by_group(rows: DataFrame, member: str) -> DataFrame:
+    """``run_instant, group, members, amount``: each run's distinct members by group, with every subtotal.
+
+    A member counts with its greatest amount in the group.  One that belongs to a single
+    group is the same in all subtotals, so these are counted first and their counts added
+    up; only members of several groups are followed into each subtotal.
+    """
+    held = rows.groupBy("run_instant", member, F.struct(*GROUPS).alias("own")).agg(F.max("amount").alias("amount"))
+    several = F.count(F.lit(1)).over(Window.partitionBy("run_instant", member)) > 1
+    marked = held.select("run_instant", "own", "amount", F.when(several, F.struct(member)).alias("member"))
+    counted = (marked.select("run_instant", "member", "amount", F.explode(F.when(F.col("member").isNull(), F.array("own")).otherwise(subtotals("own"))).alias("own"))
+               .groupBy("run_instant", "member", "own").agg(F.count(F.lit(1)).alias("members"), F.sum("amount").alias("total"), F.max("amount").alias("greatest")))
+    single = F.col("member").isNull()
+    return (counted.select("run_instant", F.explode(F.when(single, subtotals("own")).otherwise(F.array("own"))).alias("group"),
+                           F.when(single, F.col("members")).otherwise(1).alias("members"), F.when(single, F.col("total")).otherwise(F.col("greatest")).alias("amount"))
+            .groupBy("run_instant", "group").agg(F.sum("members").alias("members"), F.sum("amount").cast("decimal(24,2)").alias("amount")))
+
+
 def client_balance_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clients, cards and balances of each run by province, gender and foreign account, with every subtotal.
 
@@ -106,16 +130,9 @@ def client_balance_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = all_runs_wide(spark, base_dir).select(
         F.col("ts_created").alias("run_instant"), "guid", "card_id", "amount",
         *(F.coalesce(folded_name(c), F.lit(NO_VALUE)).alias(c) for c in GROUPS))
-    keys = ["run_instant", *GROUPS]
-    cards = wide.groupBy(*keys, "guid", "card_id").agg(F.max("amount").alias("amount"))
-    subsets = F.array(*(F.struct(*(F.when(F.lit(kept), F.col(c)).alias(c) for c, kept in zip(GROUPS, some)))
-                        for some in product([True, False], repeat=len(GROUPS))))
-    grouped = cards.select("run_instant", "guid", "card_id", "amount", F.explode(subsets).alias("group"))
-    # Cards first, then clients: both collapse before they are counted.
-    per_card = grouped.groupBy("run_instant", "group", "card_id").agg(F.max("amount").alias("amount"))
-    sums = per_card.groupBy("run_instant", "group").agg(F.count(F.lit(1)).alias("cards"), F.sum("amount").cast("decimal(24,2)").alias("balance"))
-    clients = grouped.select("run_instant", "group", "guid").distinct().groupBy("run_instant", "group").agg(F.count(F.lit(1)).alias("clients"))
-    return clients.join(sums, ["run_instant", "group"]).select("run_instant", "group.*", "clients", "cards", "balance")
+    cards = members_by_group(wide, "card_id").withColumnsRenamed({"members": "cards", "amount": "balance"})
+    clients = members_by_group(wide, "guid").select("run_instant", "group", F.col("members").alias("clients"))
+    return clients.join(cards, ["run_instant", "group"]).select("run_instant", "group.*", "clients", "cards", "balance")
 
 
 def card_change_log(spark: SparkSession, base_dir: str, lake: Lake | str | None = None) -> DataFrame:

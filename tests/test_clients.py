@@ -13,7 +13,8 @@ from ledgerflow.operators.card_log import cards_of_run, one_row_per_card, store_
 from ledgerflow.operators.spelling import SHORT, nearest_texts
 from ledgerflow.operators.word_index import find_phrases, store_index
 from ledgerflow.plans import bank_sql
-from ledgerflow.plans.clients import card_change_log, distinct_clients_by_range, latest_known, store_client_sketches, wide_as_of
+from ledgerflow.plans.clients import (card_change_log, distinct_clients_by_range, latest_known, members_by_group, store_client_sketches,
+                                      wide_as_of)
 from ledgerflow.sources.lake import Lake
 from ledgerflow.streaming.extract_alerts import EVENTS, watch_extracts
 from tests.oracle import data_dir, duck_rows, normalized
@@ -105,6 +106,23 @@ def test_nearest_texts_match_all_pairs(spark, length):
     assert {tuple(r) for r in nearest_texts(frame(searched), frame(listed)).collect()} == expected
 
 
+def test_members_of_one_and_of_several_groups(spark):
+    rows = [(1, "qc", "f", "ca", 5), (1, "qc", "f", "ca", 7), (2, "qc", "f", "ca", None), (3, "qc", "f", "ca", 10), (3, "qc", "m", "ca", 20),
+            (3, "on", "m", "us", 30), (None, "on", "m", "us", 1)]
+    rows = [(FIRST_RUN, *row[:4], None if row[4] is None else Decimal(row[4])) for row in rows]
+    expected = {}
+    for kept in range(8):
+        best = {}
+        for run, card, *group, amount in rows:
+            key = tuple(v if kept >> i & 1 else None for i, v in enumerate(group)), card
+            best[key] = max(best.get(key, Decimal(0)), amount or Decimal(0))
+        for (group, _), amount in best.items():
+            members, total = expected.get(group, (0, 0))
+            expected[group] = members + 1, total + amount
+    found = members_by_group(spark.createDataFrame(rows, "run_instant timestamp, card_id long, province string, gender string, account string, amount decimal(14,2)"), "card_id")
+    assert {tuple(r.group): (r.members, r.amount) for r in found.collect()} == expected
+
+
 def test_spelling_keys_are_not_broadcast(spark, capsys):
     names = spark.range(50).select(F.col("id").cast("string").alias("name"))
     nearest_texts(names, names).explain()
